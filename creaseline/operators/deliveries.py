@@ -30,8 +30,8 @@ REASONS = ["bad_runs", "no_batter", "no_bowler", "bad_innings", "bad_over_ball"]
 DELIVERY_COLUMNS = ["match_id", "line_no", "innings", "over_no", "ball_in_over", "team", "batter",
                     "non_striker", "bowler", "runs", "extras", "dismissal_kind", "is_wicket"]
 
-_INT = r"^[+-]?[0-9]+$"
-_OVER = r"^[0-9]+\.[0-9]+$"
+_INT = r"^[+-]?[0-9]+\z"
+_OVER = r"^[0-9]+\.[0-9]+\z"
 
 
 def record_kind(col: Column | str = "kind") -> Column:
@@ -45,7 +45,7 @@ def _reason() -> Column:
     bowler = clean_name("bowler")
     innings = F.trim(F.col("innings"))
     over = F.trim(F.col("over_ball"))
-    return (F.when(~F.coalesce(runs.rlike("^[0-6]$"), F.lit(False)), "bad_runs")
+    return (F.when(~F.coalesce(runs.rlike(r"^[0-6]\z"), F.lit(False)), "bad_runs")
             .when(F.coalesce(batter, F.lit("")) == "", "no_batter")
             .when(F.coalesce(bowler, F.lit("")) == "", "no_bowler")
             .when(~F.coalesce(innings.rlike(_INT) & innings.try_cast("int").isNotNull(), F.lit(False)),

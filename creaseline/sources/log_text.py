@@ -20,7 +20,7 @@ def split_log_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     missing trailing fields, and empty fields, are null. Other columns of
     ``lines`` (such as match_id and line_no) are carried through.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     parsed = F.from_csv(text, LOG_FIELDS_DDL, CSV_OPTIONS)
     keep = [c for c in lines.columns if c != line_col]
     return (lines.select(*keep, parsed.alias("_f"))

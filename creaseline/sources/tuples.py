@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 # ('NAME', LABEL): blanks allowed around each part; the name runs from the
 # first to the last single quote, so it may hold an apostrophe itself.
-LABEL_LINE = r"^\( *'(.*)' *, *([+-]?[0-9]+) *\)$"
+LABEL_LINE = r"^\( *'(.*)' *, *([+-]?[0-9]+) *\)\z"
 
 # ((A, B), S): two integer ids and a score that may be signed, in exponent
 # form, or nan / inf in any case.
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:[nN][aA][nN]|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?)"
-SCORE_LINE = r"^\(\( *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\) *, *(" + _NUMBER + r") *\)$"
+SCORE_LINE = r"^\(\( *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\) *, *(" + _NUMBER + r") *\)\z"
 
 
 def parse_label_lines(labels: DataFrame, line_col: str = "line") -> DataFrame:
@@ -21,7 +21,7 @@ def parse_label_lines(labels: DataFrame, line_col: str = "line") -> DataFrame:
     One trailing carriage return is removed and outer blanks trimmed. The
     player name is trimmed of blanks; case and Unicode are kept.
     """
-    text = F.trim(F.regexp_replace(F.col(line_col), "\r$", ""))
+    text = F.trim(F.regexp_replace(F.col(line_col), r"\r\z", ""))
     keep = [c for c in labels.columns if c != line_col]
     parsed = labels.select(
         *keep,
@@ -34,9 +34,9 @@ def parse_label_lines(labels: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_score_number(text):
     """A score token -> double; nan and inf (any case, signed) become the special values."""
     low = F.lower(text)
-    return (F.when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-            .when(low.rlike(r"^-inf(inity)?$"), F.lit(float("-inf")))
-            .when(low.rlike(r"^\+?inf(inity)?$"), F.lit(float("inf")))
+    return (F.when(low.rlike(r"^[+-]?nan\z"), F.lit(float("nan")))
+            .when(low.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")))
+            .when(low.rlike(r"^\+?inf(inity)?\z"), F.lit(float("inf")))
             .otherwise(text.try_cast("double")))
 
 
