@@ -67,26 +67,41 @@ def collect_centroids(df: DataFrame, key: str = "seed_key") -> Centroids:
     return out
 
 
-def nearest(centroids: Centroids) -> Column:
-    """Key of the nearest centroid of the point's role (Euclidean, unscaled).
+def _distances(centroids: Centroids) -> tuple[Column, Column]:
+    """(distances, keys) arrays for the point's role, keys ascending.
 
-    Ties go to the lowest key; a role without centroids gives null.
+    Distances are Euclidean on the unscaled features. Each role's centroids are
+    literals, so one generated expression serves every point.
     """
-    expr = None
+    dists, keys = None, None
     for role, cents in centroids.items():
         f1, f2 = F.col("f1"), F.col("f2")
-        dists = [F.sqrt((f1 - F.lit(c.f1)) * (f1 - F.lit(c.f1)) + (f2 - F.lit(c.f2)) * (f2 - F.lit(c.f2)))
-                 for c in cents]
-        best = F.least(*dists) if len(dists) > 1 else dists[0]
-        key = F.coalesce(*[F.when(d == best, F.lit(c.key)) for c, d in zip(cents, dists)])
+        d = F.array(*[F.sqrt((f1 - F.lit(c.f1)) * (f1 - F.lit(c.f1)) + (f2 - F.lit(c.f2)) * (f2 - F.lit(c.f2)))
+                      for c in cents])
+        k = F.array(*[F.lit(c.key) for c in cents])
         cond = F.col("role") == F.lit(role)
-        expr = F.when(cond, key) if expr is None else expr.when(cond, key)
-    return expr if expr is not None else F.lit(None).cast("int")
+        dists = F.when(cond, d) if dists is None else dists.when(cond, d)
+        keys = F.when(cond, k) if keys is None else keys.when(cond, k)
+    return dists, keys
+
+
+def with_nearest(points: DataFrame, centroids: Centroids, out: str = "seed_key") -> DataFrame:
+    """Add the key of the nearest centroid of the point's role.
+
+    The first minimum of the distance array wins, and keys are ascending, so
+    ties go to the lowest key; a role without centroids gives null.
+    """
+    if not centroids:
+        return points.withColumn(out, F.lit(None).cast("int"))
+    dists, keys = _distances(centroids)
+    staged = points.withColumn("_d", dists).withColumn("_k", keys)
+    pos = F.array_position(F.col("_d"), F.array_min(F.col("_d"))).cast("int")
+    return staged.withColumn(out, F.try_element_at(F.col("_k"), pos)).drop("_d", "_k")
 
 
 def update(points: DataFrame, centroids: Centroids) -> DataFrame:
     """One Lloyd pass: (role, seed_key, new_f1, new_f2, members); empty clusters vanish."""
-    assigned = points.withColumn("seed_key", nearest(centroids)).where(F.col("seed_key").isNotNull())
+    assigned = with_nearest(points, centroids).where(F.col("seed_key").isNotNull())
     return (assigned.groupBy("role", "seed_key")
             .agg(round4(F.avg("f1")).alias("new_f1"), round4(F.avg("f2")).alias("new_f2"),
                  F.count(F.lit(1)).alias("members")))
@@ -135,7 +150,7 @@ def assign_labels(points: DataFrame, labelled: Centroids) -> DataFrame:
     rows = [(role, c.key, c.f1, c.f2) for role, cs in labelled.items() for c in cs]
     spark = points.sparkSession
     table = spark.createDataFrame(rows, "role string, cluster int, centroid_f1 double, centroid_f2 double")
-    assigned = points.withColumn("cluster", nearest(labelled))
+    assigned = with_nearest(points, labelled, "cluster")
     # k rows per role: a bounded lookup table, broadcast by construction
     return (assigned.join(F.broadcast(table), ["role", "cluster"], "left")
             .select("role", "player", "cluster", "centroid_f1", "centroid_f2"))

@@ -39,7 +39,7 @@ def record_kind(col: Column | str = "kind") -> Column:
     return F.lower(F.trim(c))
 
 
-def _reason() -> Column:
+def validation_reason() -> Column:
     runs = F.trim(F.col("runs"))
     batter = clean_name("batter")
     bowler = clean_name("bowler")
@@ -54,7 +54,7 @@ def _reason() -> Column:
             .otherwise("valid"))
 
 
-def _clean_fields() -> list[Column]:
+def clean_fields() -> list[Column]:
     over = F.trim(F.col("over_ball"))
     extras = F.trim(F.col("extras"))
     kind = F.nullif(F.lower(F.trim(F.col("dismissal_kind"))), F.lit(""))
@@ -100,7 +100,7 @@ def ball_records(raw: DataFrame, with_received: bool = True) -> DataFrame:
     """
     balls = raw.where(record_kind("kind") == "ball")
     time = [F.col("received_at")] if with_received else []
-    projected = balls.select(*KEYS, *time, _reason().alias("reason"), *_clean_fields(),
+    projected = balls.select(*KEYS, *time, validation_reason().alias("reason"), *clean_fields(),
                              *[F.col(c).alias(f"raw_{c}") for c in LOG_FIELDS])
     partitioned = by_match(projected)
     if with_received:

@@ -89,6 +89,16 @@ SELECT match_id, count(*) AS lines, min(received_at) AS first_received, max(rece
        count(*) FILTER (WHERE copies > 1) AS repeated_lines
 FROM f GROUP BY match_id"""
 
+ARRIVALS_PER_HOUR_SQL = """
+WITH l AS (
+  SELECT match_id, line_no, min(received_at) AS received_at, min(lower(trim(kind))) AS kind
+  FROM ball_log GROUP BY match_id, line_no)
+SELECT date_trunc('hour', received_at) AS window_start,
+       date_trunc('hour', received_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS lines, count(*) FILTER (WHERE kind = 'ball') AS ball_lines,
+       count(DISTINCT match_id) AS matches
+FROM l GROUP BY 1, 2"""
+
 
 def ball_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "ball_log")
