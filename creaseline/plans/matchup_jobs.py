@@ -60,6 +60,16 @@ SELECT match_id, innings, count(*) AS balls, sum(expected) AS expected_runs, sum
        sum(runs) - sum(expected) AS difference
 FROM e GROUP BY match_id, innings"""
 
+SEASON_CTE = """
+season_of AS (
+  SELECT match_id, arg_min(trim(over_ball), line_no) AS season FROM ball_log
+  WHERE lower(trim(kind)) = 'info' AND trim(innings) = 'season' GROUP BY match_id)
+"""
+
+SEASON_MATCHUP_PROBS_SQL = "WITH " + VALID_BALLS_SQL + "," + SEASON_CTE + f"""
+SELECT s.season, batter, bowler, {_PROBS}
+FROM valid v LEFT JOIN season_of s USING (match_id) GROUP BY s.season, batter, bowler"""
+
 DERIVE_PLAYER_FEATURES_SQL = "WITH " + VALID_BALLS_SQL + """,
 d AS (SELECT batter, bowler, runs, CASE WHEN is_wicket THEN 1 ELSE 0 END AS w FROM valid),
 u AS (
