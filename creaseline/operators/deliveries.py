@@ -75,15 +75,18 @@ def clean_fields() -> list[Column]:
 
 
 def first_arrival(df: DataFrame, keys: list[str] = KEYS, time_col: str = "received_at") -> DataFrame:
-    """One row per key: the copy with the earliest ``time_col``.
+    """One row per key, at its earliest ``time_col``.
 
-    ``min(struct(time, ...))`` is deterministic and stays inside generated code;
-    it is combined map-side, so only distinct keys cross the network.
+    Rows sharing a key are copies, so grouping by the key and every other
+    column keeps one row per key; only the arrival time is aggregated. This is
+    a hash aggregate (no sort), combined map side, over just the columns the
+    caller selected.
     """
     rest = [c for c in df.columns if c not in keys and c != time_col]
-    picked = F.min(F.struct(time_col, *rest)).alias("_first")
-    return (df.groupBy(*keys).agg(picked)
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [time_col] + rest]))
+    if time_col not in df.columns:
+        return df.distinct()
+    return (df.groupBy(*keys, *rest).agg(F.min(time_col).alias(time_col))
+            .select(*keys, time_col, *rest))
 
 
 def by_match(df: DataFrame) -> DataFrame:
@@ -91,6 +94,17 @@ def by_match(df: DataFrame) -> DataFrame:
     return df.repartition("match_id")
 
 
+def _projected(raw: DataFrame, with_received: bool) -> DataFrame:
+    balls = raw.where(record_kind("kind") == "ball")
+    time = [F.col("received_at")] if with_received else []
+    return balls.select(*KEYS, *time, validation_reason().alias("reason"), *clean_fields(),
+                        *[F.col(c).alias(f"raw_{c}") for c in LOG_FIELDS])
+
+
+def _dedupe(df: DataFrame) -> DataFrame:
+    return first_arrival(by_match(df))
+
+
 def ball_records(raw: DataFrame, with_received: bool = True) -> DataFrame:
     """Distinct ball records with their cleaned fields and validation ``reason``.
 
@@ -98,21 +112,22 @@ def ball_records(raw: DataFrame, with_received: bool = True) -> DataFrame:
     (and ``received_at`` when ``with_received``). Filters and projections run
     before the shuffle; each (match_id, line_no) is kept once.
     """
-    balls = raw.where(record_kind("kind") == "ball")
-    time = [F.col("received_at")] if with_received else []
-    projected = balls.select(*KEYS, *time, validation_reason().alias("reason"), *clean_fields(),
-                             *[F.col(c).alias(f"raw_{c}") for c in LOG_FIELDS])
-    partitioned = by_match(projected)
-    if with_received:
-        return first_arrival(partitioned)
-    return partitioned.dropDuplicates(KEYS)
+    return _dedupe(_projected(raw, with_received))
 
 
-def valid_balls(raw: DataFrame, with_received: bool = True) -> DataFrame:
-    """Validated deliveries, one row per valid ball (plus ``player_out``)."""
-    recs = ball_records(raw, with_received)
+def valid_balls(raw: DataFrame, with_received: bool = True, columns: list[str] | None = None) -> DataFrame:
+    """Validated deliveries, one row per valid ball.
+
+    ``columns`` picks the delivery columns a caller needs (default: all, plus
+    ``player_out``); only those are read, shuffled and de-duplicated. Validity
+    depends only on a record's own fields, so invalid records are dropped
+    before the shuffle.
+    """
     time = ["received_at"] if with_received else []
-    return recs.where(F.col("reason") == "valid").select(*DELIVERY_COLUMNS, *time, "player_out")
+    wanted = columns if columns is not None else DELIVERY_COLUMNS[2:] + ["player_out"]
+    wanted = [c for c in wanted if c not in KEYS and c != "received_at"]
+    valid = _projected(raw, with_received).where(F.col("reason") == "valid").select(*KEYS, *time, *wanted)
+    return _dedupe(valid)
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
@@ -122,12 +137,14 @@ def deliveries(raw: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame, with_received: bool = True) -> DataFrame:
     """Invalid ball records, each once, with the first rule they fail and their raw fields."""
-    recs = ball_records(raw, with_received)
     time = ["received_at"] if with_received else []
-    return (recs.where(F.col("reason") != "valid")
+    bad = _projected(raw, with_received).where(F.col("reason") != "valid").select(
+        *KEYS, *time, "reason", *[f"raw_{c}" for c in LOG_FIELDS])
+    return (_dedupe(bad)
             .select(*KEYS, "reason", *[F.col(f"raw_{c}").alias(c) for c in LOG_FIELDS], *time))
 
 
 def quality_counts(raw: DataFrame) -> DataFrame:
     """Distinct ball records per first failing rule (``valid`` when none fails)."""
-    return (ball_records(raw).groupBy("reason").agg(F.count(F.lit(1)).alias("lines")))
+    recs = _projected(raw, False).select(*KEYS, "reason")
+    return _dedupe(recs).groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))

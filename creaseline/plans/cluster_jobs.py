@@ -12,7 +12,7 @@ from creaseline.operators import matchups as mu
 from creaseline.operators import survival as sv
 from creaseline.plans.common import csv_and_reload, load, output_root, sub
 from creaseline.plans.ingest import VALID_BALLS_SQL
-from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, valid
+from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, INNINGS_FIELDS, PAIR_FIELDS, valid
 from creaseline.sources.sinks import label_line, write_parquet, write_text
 from creaseline.sources.tuples import parse_label_lines
 
@@ -218,12 +218,12 @@ def player_cluster_labels(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 def cluster_from_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features derived from the ball log, then k-means per role (k = 7)."""
-    feats = mu.player_features(valid(spark, tables_dir))
+    feats = mu.player_features(valid(spark, tables_dir, PAIR_FIELDS))
     return _cluster(feats, output_root(spark, "cluster_from_deliveries", out_dir))
 
 
 def grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bo.cluster_grid(mu.matchup_probs(valid(spark, tables_dir)), clean_labels(spark, tables_dir))
+    return bo.cluster_grid(mu.matchup_probs(valid(spark, tables_dir, PAIR_FIELDS)), clean_labels(spark, tables_dir))
 
 
 def cluster_matchup_probs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -238,7 +238,7 @@ def lineup_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _backoff_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    probs = mu.matchup_probs(valid(spark, tables_dir))
+    probs = mu.matchup_probs(valid(spark, tables_dir, PAIR_FIELDS))
     labels = clean_labels(spark, tables_dir)
     pairs = lineup_pairs(spark, tables_dir).select("batter", "bowler").distinct()
     return bo.backoff_cluster(pairs, probs, labels, bo.cluster_grid(probs, labels))
@@ -256,7 +256,7 @@ def backoff_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dismissal_forecast(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Predicted dismissal ball per batter innings, wicket rates backed off to clusters."""
-    balls = valid(spark, tables_dir)
+    balls = valid(spark, tables_dir, INNINGS_FIELDS)
     probs = mu.matchup_probs(balls)
     labels = clean_labels(spark, tables_dir)
     resolved = bo.backoff_cluster(probs.select("batter", "bowler"), probs, labels, bo.cluster_grid(probs, labels))
@@ -268,7 +268,7 @@ def dismissal_forecast(spark: SparkSession, tables_dir: str, threshold: float =
 def unseen_lineup_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineup players lacking history, a cluster label or an id."""
     players = lu.lineup_players(load(spark, tables_dir, "lineups"))
-    balls = valid(spark, tables_dir)
+    balls = valid(spark, tables_dir, ["batter", "bowler"])
     hist = (balls.select(F.lit("bat").alias("role"), F.col("batter").alias("player"))
             .unionByName(balls.select(F.lit("bowl").alias("role"), F.col("bowler").alias("player")))
             .distinct().withColumn("has_history", F.lit(True)))

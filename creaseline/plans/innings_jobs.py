@@ -10,7 +10,7 @@ from creaseline.operators import matchups as mu
 from creaseline.operators import survival as sv
 from creaseline.plans.common import load
 from creaseline.plans.ingest import VALID_BALLS_SQL
-from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, valid
+from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, INNINGS_FIELDS, PAIR_FIELDS, valid
 
 INNINGS_TOTALS_SQL = "WITH " + VALID_BALLS_SQL + """
 SELECT match_id, innings, sum(CASE WHEN is_wicket THEN 0 ELSE runs END) AS runs,
@@ -97,17 +97,17 @@ FROM valid v LEFT JOIN lineups l ON l.match_id = v.match_id AND l.innings = v.in
 
 def innings_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs (non-wicket balls), wickets and balls per innings, no cut-off."""
-    return mt.innings_totals(valid(spark, tables_dir))
+    return mt.innings_totals(valid(spark, tables_dir, ["innings", "runs", "is_wicket"]))
 
 
 def running_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ball number and score after each ball of an innings."""
-    return mt.running_score(valid(spark, tables_dir)).select(
+    return mt.running_score(valid(spark, tables_dir, ["innings", "runs", "is_wicket"])).select(
         "match_id", "line_no", "innings", "ball_no", "total_runs", "total_wickets")
 
 
 def _kept(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mt.innings_cutoff(valid(spark, tables_dir))
+    return mt.innings_cutoff(valid(spark, tables_dir, ["innings", "runs", "is_wicket"]))
 
 
 def innings_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,11 +129,11 @@ def match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def describe_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoreboard label and a commentary line per ball."""
-    return mt.describe_delivery(mt.running_score(valid(spark, tables_dir)))
+    return mt.describe_delivery(mt.running_score(valid(spark, tables_dir, INNINGS_FIELDS)))
 
 
 def _curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    balls = valid(spark, tables_dir)
+    balls = valid(spark, tables_dir, INNINGS_FIELDS)
     return sv.survival_curve(balls, mu.matchup_probs(balls))
 
 
@@ -151,4 +151,5 @@ def predict_dismissal(spark: SparkSession, tables_dir: str, threshold: float = 0
 
 def attach_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned bowler of every ball and whether the actual bowler matches it."""
-    return lu.attach_bowler(valid(spark, tables_dir), load(spark, tables_dir, "lineups"))
+    return lu.attach_bowler(valid(spark, tables_dir, ["innings", "over_no", "bowler"]),
+                            load(spark, tables_dir, "lineups"))

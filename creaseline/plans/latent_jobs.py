@@ -12,7 +12,7 @@ from creaseline.operators import latent as lt
 from creaseline.operators import matchups as mu
 from creaseline.plans.cluster_jobs import LINEUP_PAIRS_CTE, lineup_pairs
 from creaseline.plans.common import csv_and_reload, load, output_root, parquet_and_reload, sub
-from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, valid
+from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, PAIR_FIELDS, valid
 from creaseline.session import cut_lineage
 from creaseline.sources.sinks import score_line, write_text
 from creaseline.sources.tuples import SCORE_LINE, parse_score_lines
@@ -145,7 +145,7 @@ def top_matchups(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame
 def backoff_latent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lineup matchup: direct estimate with enough history, else the latent one."""
     pairs = lineup_pairs(spark, tables_dir).select("batter", "bowler").distinct()
-    probs = mu.matchup_probs(valid(spark, tables_dir))
+    probs = mu.matchup_probs(valid(spark, tables_dir, PAIR_FIELDS))
     return bo.backoff_latent(pairs, probs, load(spark, tables_dir, "player_ids"), latent_probs(spark, tables_dir))
 
 
@@ -155,7 +155,7 @@ def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, tables_dir: str, dict_df: DataFrame | None = None) -> DataFrame:
     d = dict_df if dict_df is not None else dictionary(spark, tables_dir)
-    return idx.encode_pairs(mu.matchup_probs(valid(spark, tables_dir)), d)
+    return idx.encode_pairs(mu.matchup_probs(valid(spark, tables_dir, PAIR_FIELDS)), d)
 
 
 def encode_matchups(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -252,7 +252,7 @@ def persist_factor_model(spark: SparkSession, tables_dir: str, out_dir: str | No
 def extend_player_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """New log players get ids after the largest existing id; existing ids never change."""
     root = output_root(spark, "extend_player_ids", out_dir)
-    balls = valid(spark, tables_dir)
+    balls = valid(spark, tables_dir, ["batter", "bowler"])
     names = (balls.select(F.col("batter").alias("player"))
              .unionByName(balls.select(F.col("bowler").alias("player"))))
     extended = idx.extend_dictionary(load(spark, tables_dir, "player_ids"), names)

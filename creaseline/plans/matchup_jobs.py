@@ -85,17 +85,24 @@ SELECT role, player,
 FROM t"""
 
 
-def valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dv.valid_balls(ball_log(spark, tables_dir))
+# Delivery columns the pair estimates read.
+PAIR_FIELDS = ["batter", "bowler", "runs", "is_wicket"]
+# ... and the per-innings operators.
+INNINGS_FIELDS = ["innings", "batter", "bowler", "runs", "is_wicket", "dismissal_kind", "player_out"]
+
+
+def valid(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Valid balls of the ball log with just ``columns`` (default: all)."""
+    return dv.valid_balls(ball_log(spark, tables_dir), with_received=False, columns=columns)
 
 
 def direct_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mu.matchup_probs(valid(spark, tables_dir))
+    return mu.matchup_probs(valid(spark, tables_dir, PAIR_FIELDS))
 
 
 def matchup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """n0..n6, wickets and balls per (batter, bowler)."""
-    return mu.outcome_counts(valid(spark, tables_dir))
+    return mu.outcome_counts(valid(spark, tables_dir, PAIR_FIELDS))
 
 
 def direct_matchup_probs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,26 +128,26 @@ def run_cdf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_outcome(spark: SparkSession, tables_dir: str, seed: int = 0) -> DataFrame:
     """A reproducible run draw for every valid ball from its pair's CDF."""
-    balls = valid(spark, tables_dir)
+    balls = valid(spark, tables_dir, PAIR_FIELDS)
     return mu.sample_outcome(balls, mu.run_cdf(mu.matchup_probs(balls)), seed)
 
 
 def expected_vs_actual_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected runs from the direct estimates against actual runs, per innings."""
-    balls = valid(spark, tables_dir)
+    balls = valid(spark, tables_dir, PAIR_FIELDS + ["innings"])
     return mu.expected_vs_actual(balls, mu.matchup_probs(balls))
 
 
 def season_matchup_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct matchup probabilities per (season, batter, bowler)."""
     raw = ball_log(spark, tables_dir)
-    balls = mt.with_season(dv.valid_balls(raw), mt.match_info(raw))
+    balls = mt.with_season(dv.valid_balls(raw, False, PAIR_FIELDS), mt.match_info(raw))
     return mu.matchup_probs(balls, ["season", "batter", "bowler"])
 
 
 def derive_player_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batting average / strike rate and bowling economy / balls per wicket per player."""
-    return mu.player_features(valid(spark, tables_dir))
+    return mu.player_features(valid(spark, tables_dir, PAIR_FIELDS))
 
 
 def approx_distinct_opponents(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
@@ -149,14 +156,14 @@ def approx_distinct_opponents(spark: SparkSession, tables_dir: str, lg_config_k:
     The sketch keeps an exact coupon list for small counts, so small answers
     are exact; at lg_config_k = 14 the relative standard error is about 0.8%.
     """
-    return (valid(spark, tables_dir).groupBy("batter")
+    return (valid(spark, tables_dir, ["batter", "bowler"]).groupBy("batter")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("bowler", lg_config_k)).alias("opponents")))
 
 
 def approx_distinct_pairs_per_season(spark: SparkSession, tables_dir: str, lg_config_k: int = 14) -> DataFrame:
     """Balls (exact) and approximate distinct (batter, bowler) pairs per season."""
     raw = ball_log(spark, tables_dir)
-    balls = mt.with_season(dv.valid_balls(raw), mt.match_info(raw))
+    balls = mt.with_season(dv.valid_balls(raw, False, ["batter", "bowler"]), mt.match_info(raw))
     pair_key = F.xxhash64("batter", "bowler")
     return (balls.groupBy("season")
             .agg(F.count(F.lit(1)).alias("balls"),
@@ -166,7 +173,7 @@ def approx_distinct_pairs_per_season(spark: SparkSession, tables_dir: str, lg_co
 def approx_innings_total_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of innings runs per (season, innings)."""
     raw = ball_log(spark, tables_dir)
-    totals = mt.innings_totals(dv.valid_balls(raw))
+    totals = mt.innings_totals(dv.valid_balls(raw, False, ["innings", "runs", "is_wicket"]))
     with_season = totals.join(mt.match_info(raw).select("match_id", "season"), "match_id", "left")
     q = F.percentile_approx("runs", [0.5, 0.9], accuracy)
     return (with_season.groupBy("season", "innings")
