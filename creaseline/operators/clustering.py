@@ -1,11 +1,11 @@
 """Player clustering per role: reproducible seeds and Lloyd's k-means.
 
 Points are players with two features. Each pass assigns every point to its
-nearest centroid inside one generated expression (the k centroids of each role
-are literals in the plan), then averages each cluster with a partially
+nearest centroid of its role (the k centroids of a role are array constants of
+the plan), then averages each cluster with a partially
 combined aggregate; only the k new centroids per role come back to the driver.
-There is no join of points with centroids and no per-role task: a hot role or a
-crowded point costs one partial row per map task.
+There is no join of points with centroids and no per-role task: a hot role or a crowded point costs one partial row per map
+task.
 """
 
 from __future__ import annotations
@@ -67,36 +67,41 @@ def collect_centroids(df: DataFrame, key: str = "seed_key") -> Centroids:
     return out
 
 
-def _distances(centroids: Centroids) -> tuple[Column, Column]:
-    """(distances, keys) arrays for the point's role, keys ascending.
+def _role_arrays(centroids: Centroids) -> tuple[Column, Column, Column]:
+    """(keys, f1s, f2s) array columns for the point's role, keys ascending.
 
-    Distances are Euclidean on the unscaled features. Each role's centroids are
-    literals, so one generated expression serves every point.
+    Each role's centroids become array literals; constant arrays are passed to
+    generated code as objects, not inlined, so every pass reuses the same
+    compiled code and no side table has to be broadcast.
     """
-    dists, keys = None, None
-    for role, cents in centroids.items():
-        f1, f2 = F.col("f1"), F.col("f2")
-        d = F.array(*[F.sqrt((f1 - F.lit(c.f1)) * (f1 - F.lit(c.f1)) + (f2 - F.lit(c.f2)) * (f2 - F.lit(c.f2)))
-                      for c in cents])
-        k = F.array(*[F.lit(c.key) for c in cents])
+    keys = c1 = c2 = None
+    for role, cs in centroids.items():
         cond = F.col("role") == F.lit(role)
-        dists = F.when(cond, d) if dists is None else dists.when(cond, d)
+        k = F.array(*[F.lit(c.key) for c in cs])
+        x = F.array(*[F.lit(float(c.f1)) for c in cs])
+        y = F.array(*[F.lit(float(c.f2)) for c in cs])
         keys = F.when(cond, k) if keys is None else keys.when(cond, k)
-    return dists, keys
+        c1 = F.when(cond, x) if c1 is None else c1.when(cond, x)
+        c2 = F.when(cond, y) if c2 is None else c2.when(cond, y)
+    return keys, c1, c2
 
 
 def with_nearest(points: DataFrame, centroids: Centroids, out: str = "seed_key") -> DataFrame:
-    """Add the key of the nearest centroid of the point's role.
+    """Add the key of the nearest centroid of the point's role (Euclidean, unscaled).
 
-    The first minimum of the distance array wins, and keys are ascending, so
+    The first minimum of the distance array wins and keys are ascending, so
     ties go to the lowest key; a role without centroids gives null.
     """
     if not centroids:
         return points.withColumn(out, F.lit(None).cast("int"))
-    dists, keys = _distances(centroids)
-    staged = points.withColumn("_d", dists).withColumn("_k", keys)
+    keys, c1, c2 = _role_arrays(centroids)
+    f1, f2 = F.col("f1"), F.col("f2")
+    staged = points.withColumn("_keys", keys).withColumn("_c1", c1).withColumn("_c2", c2)
+    dists = F.transform(F.arrays_zip("_c1", "_c2"), lambda c: F.sqrt(
+        (f1 - c["_c1"]) * (f1 - c["_c1"]) + (f2 - c["_c2"]) * (f2 - c["_c2"])))
+    staged = staged.withColumn("_d", dists)
     pos = F.array_position(F.col("_d"), F.array_min(F.col("_d"))).cast("int")
-    return staged.withColumn(out, F.try_element_at(F.col("_k"), pos)).drop("_d", "_k")
+    return staged.withColumn(out, F.try_element_at(F.col("_keys"), pos)).drop("_d", "_keys", "_c1", "_c2")
 
 
 def update(points: DataFrame, centroids: Centroids) -> DataFrame:
@@ -163,8 +168,9 @@ def cluster_players(points: DataFrame, k: int = K, seed: int = SEED, max_iter: i
     checkpointed once, so each pass re-reads materialised files rather than
     replaying the input plan.
     """
-    points = cut_lineage(points)
+    points = cut_lineage(points).persist()
     seeds = collect_centroids(seed_points(points, k, seed))
     final, passes = lloyd(points, seeds, max_iter)
     labelled = label_centroids(final)
-    return assign_labels(points, labelled), labelled, passes
+    labels = assign_labels(points, labelled)
+    return labels, labelled, passes

@@ -210,18 +210,14 @@ def factor_scores_one_outcome(spark: SparkSession, tables_dir: str, outcome: str
 def latent_matchup_probs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Complete the batter x bowler matrix for all eight outcomes and normalise.
 
-    Eight models are fitted on one checkpointed ratings table; their scores
-    are stacked and put side by side with one pair-keyed aggregate.
+    Eight models are fitted concurrently on one checkpointed ratings table,
+    then every candidate pair is scored for all eight outcomes in one pass.
     """
     root = output_root(spark, "latent_matchup_probs", out_dir)
     all_r = ratings(spark, tables_dir)
-    grid = cut_lineage(lt.training_grid(_outcome_ratings(all_r, lt.WICKET_OUTCOME)))
-    stacked = None
-    for o in lt.OUTCOMES:
-        model = lt.fit_factors(_outcome_ratings(all_r, o))
-        part = lt.score_pairs(model, grid).withColumn("outcome", F.lit(o))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    probs = lt.normalize(lt.merge_scores(stacked)).select(
+    grid = lt.training_grid(_outcome_ratings(all_r, lt.WICKET_OUTCOME))
+    scores = lt.score_all(lt.fit_all(all_r), grid)
+    probs = lt.normalize(scores).select(
         F.col("batter_id").cast("int").alias("batter_id"), F.col("bowler_id").cast("int").alias("bowler_id"),
         *[F.col(c) for c in bo.ALL_PROBS])
     return csv_and_reload(probs, sub(root, "latent_probs"))
