@@ -128,13 +128,16 @@ def chase_cutoff(kept: DataFrame) -> DataFrame:
             .where(F.col("runs_before") <= F.col("target")))
 
 
-def match_results(kept: DataFrame, chase: DataFrame) -> DataFrame:
-    """Both innings totals under the limits, the winner and whether it was a tie."""
-    first = (kept.where(F.col("innings") == 1).groupBy("match_id")
-             .agg(F.sum(_non_wicket_runs()).cast("bigint").alias("runs1")))
-    second = (chase.groupBy("match_id")
-              .agg(F.sum(_non_wicket_runs()).cast("bigint").alias("runs2")))
-    return (first.join(second, "match_id")
+def match_results(chase: DataFrame) -> DataFrame:
+    """Both innings totals under the limits, the winner and whether it was a tie.
+
+    ``chase`` is the output of :func:`chase_cutoff`: its ``target`` already is
+    the first-innings total, so the result needs no second pass over the
+    balls. A match appears when both innings have kept balls (the first chase
+    ball always is kept).
+    """
+    return (chase.groupBy("match_id")
+            .agg(F.max("target").alias("runs1"), F.sum(_non_wicket_runs()).cast("bigint").alias("runs2"))
             .select("match_id", "runs1", "runs2",
                     F.when(F.col("runs2") > F.col("runs1"), F.lit(2)).otherwise(F.lit(1)).alias("winner"),
                     (F.col("runs1") == F.col("runs2")).alias("is_tie")))

@@ -123,8 +123,7 @@ def chase_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both totals under the innings limits, the winner and ties."""
-    kept = _kept(spark, tables_dir)
-    return mt.match_results(kept, mt.chase_cutoff(kept))
+    return mt.match_results(mt.chase_cutoff(_kept(spark, tables_dir)))
 
 
 def describe_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:

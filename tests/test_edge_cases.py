@@ -172,7 +172,7 @@ def test_chase_and_result(spark):
     tie_first = balls_of(spark, [(6, False)] * 25, innings=1)
     tie_second = balls_of(spark, [(6, False)] * 25, innings=2).withColumn("line_no", F.col("line_no") + 100)
     kept = mt.innings_cutoff(tie_first.unionByName(tie_second))
-    res = mt.match_results(kept, mt.chase_cutoff(kept)).first()
+    res = mt.match_results(mt.chase_cutoff(kept)).first()
     assert (res.runs1, res.runs2, res.winner, res.is_tie) == (150, 150, 1, True)
 
 
