@@ -23,6 +23,11 @@ RUNS_MIN_BALLS = 6
 WICKET_MIN_BALLS = 4
 
 
+def one_hot_runs(balls: DataFrame) -> DataFrame:
+    """Add r0..r6: 1 where the ball's runs equal R, else 0 (the outcome vector)."""
+    return balls.select("*", *[(F.col("runs") == r).cast("int").alias(f"r{r}") for r in RUN_VALUES])
+
+
 def outcome_counts(balls: DataFrame, keys: list[str] = PAIR) -> DataFrame:
     """n0..n6, wickets and balls per key. A wicket ball also counts in its runs bucket."""
     aggs = ([F.count_if(F.col("runs") == r).alias(f"n{r}") for r in RUN_VALUES]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -48,3 +49,9 @@ SCHEMAS = {
 
 # A log record's fields as a DDL string, for parsing raw text lines.
 LOG_FIELDS_DDL = ", ".join(f"{n} STRING" for n in LOG_FIELDS)
+
+
+def read_headerless_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A headerless, positional CSV table (features, ids, labels, estimates) read
+    with a declared schema; nothing is inferred."""
+    return spark.read.schema(schema).option("header", "false").option("mode", "PERMISSIVE").csv(path)

@@ -250,3 +250,19 @@ def test_backoff_thresholds(spark):
     assert got["b6"] == ("cluster", "direct", 0.1, 0.9, 6)
     assert got["b7"] == ("direct", "direct", 0.9, 0.9, 7)
     assert got["ghost"] == ("none", "none", None, None, 0)
+
+
+def test_one_hot_runs(spark):
+    balls = spark.createDataFrame([(0,), (4,), (6,)], "runs int")
+    got = [tuple(r)[1:] for r in mu.one_hot_runs(balls).collect()]
+    assert got == [(1, 0, 0, 0, 0, 0, 0), (0, 0, 0, 0, 1, 0, 0), (0, 0, 0, 0, 0, 0, 1)]
+
+
+def test_headerless_csv_round_trip(spark, scratch):
+    from creaseline.sources.sinks import write_csv
+    from creaseline.sources.tables import read_headerless_csv
+
+    df = spark.createDataFrame([("Ash", 1, 0.1 + 0.2), ("Bo, Jr", 2, 1e-7)], "player string, id int, x double")
+    write_csv(df, scratch + "/t")
+    back = read_headerless_csv(spark, scratch + "/t", df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())

@@ -131,6 +131,21 @@ def test_als_recovers_low_rank_matrix(spark):
     assert lt.score_pairs(model, unseen).count() == 0
 
 
+def test_top_from_model_matches_scored_grid(spark):
+    rows = [(b, w, float((b * 7 + w * 3) % 11) / 10) for b in range(1, 9) for w in range(1, 7)]
+    ratings = spark.createDataFrame(rows, "batter_id int, bowler_id int, rating double")
+    model = lt.fit_factors(ratings)
+    grid = spark.createDataFrame([(b, w) for b in range(1, 9) for w in range(1, 7)], "batter_id int, bowler_id int")
+    scored = {}
+    for r in lt.score_pairs(model, grid).collect():
+        scored.setdefault(r.batter_id, []).append((-r.score, r.bowler_id))
+    top = {}
+    for r in lt.top_from_model(model, 3).collect():
+        top.setdefault(r.batter_id, []).append((r.rank, r.bowler_id))
+    for b, s in scored.items():
+        assert [w for _, w in sorted(top[b])] == [w for _, w in sorted(s)[:3]]
+
+
 def test_persisted_model_scores_the_same(spark, scratch):
     persist = latent_jobs.persist_factor_model(spark, tables_dir("sf0.001"), out_dir=scratch).collect()
     assert persist and all(r.score == r.score_loaded for r in persist)
