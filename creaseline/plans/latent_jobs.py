@@ -253,3 +253,22 @@ def extend_player_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
              .unionByName(balls.select(F.col("bowler").alias("player"))))
     extended = idx.extend_dictionary(load(spark, tables_dir, "player_ids"), names)
     return parquet_and_reload(extended.select("player", "player_id", "is_new"), sub(root, "player_ids"))
+
+
+def backoff_accuracy(spark: SparkSession, tables_dir: str, min_balls: int = mu.RUNS_MIN_BALLS) -> DataFrame:
+    """How far each fallback lands from well-supported direct estimates.
+
+    Over pairs with more than ``min_balls`` balls (where the direct estimate
+    is trusted for runs and wickets), the mean absolute gap of the cluster-cell
+    and the latent estimate to the direct one, for the wicket rate and for
+    expected runs per ball; one row per fallback source. Use it to choose the
+    fallback and to watch it drift as new logs arrive.
+    """
+    from creaseline.plans.cluster_jobs import clean_labels
+
+    probs = mu.matchup_probs(valid(spark, tables_dir, PAIR_FIELDS))
+    trusted = probs.where(F.col("balls") > min_balls)
+    labels = clean_labels(spark, tables_dir)
+    by_cluster = bo.cluster_estimates(trusted, labels, bo.cluster_grid(probs, labels))
+    by_latent = bo.latent_estimates(trusted, load(spark, tables_dir, "player_ids"), latent_probs(spark, tables_dir))
+    return bo.accuracy(trusted, by_cluster, "cluster").unionByName(bo.accuracy(trusted, by_latent, "latent"))

@@ -198,3 +198,21 @@ def test_approximate_quantiles_within_rank_bound(spark):
             lo = sum(v < got for v in values)
             hi = sum(v <= got for v in values)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_backoff_accuracy_matches_brute_force(spark):
+    folder = tables_dir("sf0.001")
+    got = {r.source: r for r in latent_jobs.backoff_accuracy(spark, folder).collect()}
+    probs = {(r.batter, r.bowler): r for r in matchup_jobs.direct_probs(spark, folder).collect() if r.balls > 6}
+    labels = cluster_jobs.clean_labels(spark, folder)
+    grid = {(r.bat_cluster, r.bowl_cluster): r for r in cluster_jobs.grid(spark, folder).collect()}
+    bat, bowl = {}, {}
+    for r in labels.collect():
+        target = bat if r.role == "bat" else bowl
+        target[r.player] = min(target.get(r.player, r.cluster), r.cluster)
+    gaps = [abs(p.p_wicket - grid[(bat[b], bowl[w])].p_wicket) for (b, w), p in probs.items()
+            if b in bat and w in bowl and (bat[b], bowl[w]) in grid]
+    assert got["cluster"].pairs == len(gaps)
+    if gaps:
+        assert got["cluster"].mae_p_wicket == pytest.approx(sum(gaps) / len(gaps))
+    assert set(got) == {"cluster", "latent"}
