@@ -114,3 +114,48 @@ def test_partitioning_does_not_change_results(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert_same_rows(again, base, label="repartitioned")
+
+
+def test_refresh_command_line(scratch):
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch, "cli")
+    env = dict(os.environ)
+    done = subprocess.run([sys.executable, "-m", "creaseline.plans.refresh", "--input", tables_dir("sf0.001"),
+                           "--output", out, "--master", "local[2]"], capture_output=True, text=True, env=env,
+                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))), timeout=900)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "pairs written" in done.stdout
+    assert os.path.exists(os.path.join(out, "matchup_estimates", "_SUCCESS"))
+
+
+def test_extend_player_ids_laws(spark, scratch):
+    folder = tables_dir("sf0.001")
+    out = {r.player: r for r in latent_jobs.extend_player_ids(spark, folder, out_dir=scratch).collect()}
+    existing = {r.player.strip(" "): r.player_id for r in read_table(spark, folder, "player_ids").collect()}
+    balls = matchup_jobs.valid(spark, folder, ["batter", "bowler"]).collect()
+    names = {b.batter for b in balls} | {b.bowler for b in balls}
+    assert set(out) == set(existing) | names
+    assert all(out[p].player_id == i and not out[p].is_new for p, i in existing.items())
+    new_ids = [r.player_id for r in out.values() if r.is_new]
+    assert len(set(new_ids)) == len(new_ids) and all(i > max(existing.values()) for i in new_ids)
+
+
+def test_factor_score_lines_are_sorted(spark, scratch):
+    from creaseline.sources.tuples import parse_score_lines
+
+    scores = latent_jobs.factor_scores_one_outcome(spark, tables_dir("sf0.001"), out_dir=scratch)
+    files = sorted(f for f in os.listdir(os.path.join(scratch, "score_lines")) if f.startswith("part-"))
+    lines = []
+    for f in files:
+        with open(os.path.join(scratch, "score_lines", f)) as fh:
+            lines += [ln.rstrip("\n") for ln in fh]
+    keys = []
+    for ln in lines:
+        a, b = ln[2:ln.index(")")].split(", ")
+        keys.append((int(a), int(b)))
+    assert keys == sorted(keys) and len(keys) == scores.count()
+    parsed = parse_score_lines(spark.createDataFrame([(0, ln) for ln in lines], "outcome int, line string"))
+    back = {(r.batter_id, r.bowler_id): r.score for r in parsed.collect()}
+    assert back == {(r.batter_id, r.bowler_id): r.score for r in scores.collect()}
