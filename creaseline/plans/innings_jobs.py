@@ -10,7 +10,7 @@ from creaseline.operators import matchups as mu
 from creaseline.operators import survival as sv
 from creaseline.plans.common import load
 from creaseline.plans.ingest import VALID_BALLS_SQL
-from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, INNINGS_FIELDS, PAIR_FIELDS, valid
+from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, INNINGS_FIELDS, valid
 
 INNINGS_TOTALS_SQL = "WITH " + VALID_BALLS_SQL + """
 SELECT match_id, innings, sum(CASE WHEN is_wicket THEN 0 ELSE runs END) AS runs,

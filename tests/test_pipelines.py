@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from creaseline.operators import deliveries as dv
 from creaseline.operators import matches as mt
 from creaseline.operators import matchups as mu
-from creaseline.operators import backoff as bo
 from creaseline.plans import cluster_jobs, latent_jobs, matchup_jobs, refresh
 from creaseline.session import read_table
 from creaseline.sources.tables import BALL_LOG
