@@ -15,6 +15,13 @@ def clean_name(col: Column | str) -> Column:
     return F.btrim(c, F.lit(NAME_STRIP))
 
 
+def empty_as_null(c: Column) -> Column:
+    """Null for an empty string. (A plain CASE rather than ``nullif``, whose
+    rewrite into a shared sub-expression keeps identical plans from reusing
+    each other's exchanges.)"""
+    return F.when(c != F.lit(""), c)
+
+
 def clean_optional_name(col: Column | str) -> Column:
     """As :func:`clean_name`, but an empty result becomes null."""
-    return F.nullif(clean_name(col), F.lit(""))
+    return empty_as_null(clean_name(col))

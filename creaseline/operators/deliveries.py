@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.outcomes import is_wicket_kind
-from creaseline.functions.text import clean_name, clean_optional_name
+from creaseline.functions.text import clean_name, clean_optional_name, empty_as_null
 from creaseline.sources.tables import LOG_FIELDS
 
 KEYS = ["match_id", "line_no"]
@@ -57,7 +57,7 @@ def validation_reason() -> Column:
 def clean_fields() -> list[Column]:
     over = F.trim(F.col("over_ball"))
     extras = F.trim(F.col("extras"))
-    kind = F.nullif(F.lower(F.trim(F.col("dismissal_kind"))), F.lit(""))
+    kind = empty_as_null(F.lower(F.trim(F.col("dismissal_kind"))))
     return [
         F.trim(F.col("innings")).try_cast("int").alias("innings"),
         F.split_part(over, F.lit("."), F.lit(1)).try_cast("int").alias("over_no"),
@@ -126,7 +126,10 @@ def valid_balls(raw: DataFrame, with_received: bool = True, columns: list[str] |
     time = ["received_at"] if with_received else []
     wanted = columns if columns is not None else DELIVERY_COLUMNS[2:] + ["player_out"]
     wanted = [c for c in wanted if c not in KEYS and c != "received_at"]
-    valid = _projected(raw, with_received).where(F.col("reason") == "valid").select(*KEYS, *time, *wanted)
+    # a valid ball always names both players; stating it lets joins on the
+    # names infer nothing new, so branches of one job share a single scan
+    ok = (F.col("reason") == "valid") & F.col("batter").isNotNull() & F.col("bowler").isNotNull()
+    valid = _projected(raw, with_received).where(ok).select(*KEYS, *time, *wanted)
     return _dedupe(valid)
 
 
