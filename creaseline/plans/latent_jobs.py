@@ -178,9 +178,12 @@ def project_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lt.project_ratings(encoded(spark, tables_dir))
 
 
-def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eight outcomes' ratings, materialised once for the model fits."""
-    return cut_lineage(lt.project_ratings(encoded(spark, tables_dir)))
+def ratings(spark: SparkSession, tables_dir: str, outcome: str | int | None = None) -> DataFrame:
+    """Ratings of all eight outcomes (or of one), materialised once for the model fits."""
+    r = lt.project_ratings(encoded(spark, tables_dir))
+    if outcome is not None:
+        r = _outcome_ratings(r, outcome)
+    return cut_lineage(r)
 
 
 def _outcome_ratings(all_ratings: DataFrame, outcome: str | int) -> DataFrame:
@@ -195,7 +198,7 @@ def factor_scores_one_outcome(spark: SparkSession, tables_dir: str, outcome: str
     batter_id, then bowler_id (a range-partitioned global sort).
     """
     root = output_root(spark, "factor_scores_one_outcome", out_dir)
-    r = _outcome_ratings(ratings(spark, tables_dir), outcome)
+    r = ratings(spark, tables_dir, outcome)
     model = lt.fit_factors(r)
     scored = lt.score_pairs(model, lt.training_grid(r)).withColumn("batter_id", F.col("batter_id").cast("int")) \
         .withColumn("bowler_id", F.col("bowler_id").cast("int"))
@@ -225,14 +228,14 @@ def latent_matchup_probs(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def prediction_mse(spark: SparkSession, tables_dir: str, outcome: str = "p_wicket") -> DataFrame:
     """Training-pair mean squared error of one outcome's factor model."""
-    r = _outcome_ratings(ratings(spark, tables_dir), outcome)
+    r = ratings(spark, tables_dir, outcome)
     return lt.mse(lt.fit_factors(r), r)
 
 
 def persist_factor_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a fitted model, load it back, and score every candidate pair with both."""
     root = output_root(spark, "persist_factor_model", out_dir)
-    r = _outcome_ratings(ratings(spark, tables_dir), "p_wicket")
+    r = ratings(spark, tables_dir, "p_wicket")
     grid = cut_lineage(lt.training_grid(r))
     model = lt.fit_factors(r)
     path = sub(root, "model")
