@@ -89,6 +89,37 @@ SELECT match_id, count(*) AS lines, min(received_at) AS first_received, max(rece
        count(*) FILTER (WHERE copies > 1) AS repeated_lines
 FROM f GROUP BY match_id"""
 
+# Raw log lines split into the eleven fields in plain SQL (DuckDB dialect): a
+# field is either a double-quoted run (doubled quotes inside) or text up to the
+# next comma; quotes are then removed and empty fields become null.
+_FIELD = """(?:^|,)("(?:[^"]|"")*"|[^,]*)"""
+LOG_FIELDS_CTE = f"""
+raw_f AS (
+  SELECT match_id, line_no, regexp_extract_all(regexp_replace(line, '\\r$', ''), '{_FIELD}', 1) AS f
+  FROM log_lines),
+unq AS (
+  SELECT match_id, line_no,
+         list_transform(f, lambda x: nullif(CASE WHEN length(x) >= 2 AND x[1] = '"' AND x[-1] = '"'
+                                            THEN replace(x[2:-2], '""', '"') ELSE x END, '')) AS f
+  FROM raw_f),
+log_fields AS (
+  SELECT match_id, line_no, f[1] AS kind, f[2] AS innings, f[3] AS over_ball, f[4] AS team, f[5] AS batter,
+         f[6] AS non_striker, f[7] AS bowler, f[8] AS runs, f[9] AS extras, f[10] AS dismissal_kind,
+         f[11] AS player_out, NULL::TIMESTAMP AS received_at
+  FROM unq)
+"""
+
+TEXT_VALID_SQL = LOG_FIELDS_CTE + "," + VALID_BALLS_SQL.replace("FROM ball_log WHERE", "FROM log_fields WHERE")
+
+PARSE_LOG_FILES_SQL = "WITH " + TEXT_VALID_SQL + """
+SELECT match_id, line_no, innings, over_no, ball_in_over, team, batter, non_striker, bowler, runs, extras,
+       dismissal_kind, is_wicket FROM valid"""
+
+DIRECT_MATCHUP_PROBS_FROM_TEXT_SQL = "WITH " + TEXT_VALID_SQL + ", probs AS (SELECT batter, bowler, " + ", ".join(
+    [f"count(*) FILTER (WHERE runs = {r}) / count(*) AS p{r}" for r in range(7)]
+    + ["count(*) FILTER (WHERE is_wicket) / count(*) AS p_wicket", "count(*) AS balls"]) + \
+    " FROM valid GROUP BY batter, bowler) SELECT * FROM probs"
+
 ARRIVALS_PER_HOUR_SQL = """
 WITH l AS (
   SELECT match_id, line_no, min(received_at) AS received_at, min(lower(trim(kind))) AS kind
