@@ -70,6 +70,16 @@ SEASON_MATCHUP_PROBS_SQL = "WITH " + VALID_BALLS_SQL + "," + SEASON_CTE + f"""
 SELECT s.season, batter, bowler, {_PROBS}
 FROM valid v LEFT JOIN season_of s USING (match_id) GROUP BY s.season, batter, bowler"""
 
+VENUE_CTE = """
+venue_of AS (
+  SELECT match_id, arg_min(trim(over_ball), line_no) AS venue FROM ball_log
+  WHERE lower(trim(kind)) = 'info' AND trim(innings) = 'venue' GROUP BY match_id)
+"""
+
+VENUE_MATCHUP_PROBS_SQL = "WITH " + VALID_BALLS_SQL + "," + VENUE_CTE + f"""
+SELECT s.venue, batter, bowler, {_PROBS}
+FROM valid v LEFT JOIN venue_of s USING (match_id) GROUP BY s.venue, batter, bowler"""
+
 DERIVE_PLAYER_FEATURES_SQL = "WITH " + VALID_BALLS_SQL + """,
 d AS (SELECT batter, bowler, runs, CASE WHEN is_wicket THEN 1 ELSE 0 END AS w FROM valid),
 u AS (
@@ -145,6 +155,15 @@ def season_matchup_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mu.matchup_probs(balls, ["season", "batter", "bowler"])
 
 
+def venue_matchup_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct matchup probabilities per (venue, batter, bowler), for venue-aware
+    estimates; a match without a venue record forms its own (null) group."""
+    raw = ball_log(spark, tables_dir)
+    info = mt.match_info(raw).select("match_id", "venue")
+    balls = dv.valid_balls(raw, False, PAIR_FIELDS).join(info, "match_id", "left")
+    return mu.matchup_probs(balls, ["venue", "batter", "bowler"])
+
+
 def derive_player_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batting average / strike rate and bowling economy / balls per wicket per player."""
     return mu.player_features(valid(spark, tables_dir, PAIR_FIELDS))
