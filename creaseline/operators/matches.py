@@ -158,3 +158,34 @@ def describe_delivery(scored: DataFrame) -> DataFrame:
                                 F.col("runs"), runs_word))
     return scored.select("match_id", "line_no", over_label.alias("over_label"),
                          score_label.alias("score_label"), commentary.alias("commentary"))
+
+
+# A bowler's next over more than this many overs later starts a new spell
+# (bowlers alternate ends, so consecutive overs of one spell are two apart).
+SPELL_GAP = 2
+
+
+def bowler_spells(balls: DataFrame, gap: int = SPELL_GAP) -> DataFrame:
+    """Per (match, innings, bowler): overs, balls, runs conceded off the bat, wickets,
+    economy, number of spells and the overs of the longest spell.
+
+    Gaps and islands over the bowler's distinct overs: a running count of
+    spell starts numbers the spells. Every window is within one innings, so
+    the match partitioning of the deliveries serves all of them.
+    """
+    keys = ["match_id", "innings", "bowler"]
+    overs = balls.groupBy(*keys, "over_no").agg(
+        F.count(F.lit(1)).alias("balls"), F.sum("runs").cast("bigint").alias("runs"),
+        F.count_if(F.col("is_wicket")).alias("wickets"))
+    order = Window.partitionBy(*keys).orderBy("over_no")
+    starts = overs.withColumn(
+        "_start", F.when(F.col("over_no") - F.lag("over_no").over(order) <= gap, F.lit(0)).otherwise(F.lit(1)))
+    spelled = starts.withColumn("_spell", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    per_spell = spelled.groupBy(*keys, "_spell").agg(
+        F.count(F.lit(1)).alias("_overs"), F.sum("balls").alias("balls"), F.sum("runs").alias("runs"),
+        F.sum("wickets").alias("wickets"))
+    return (per_spell.groupBy(*keys)
+            .agg(F.sum("_overs").cast("bigint").alias("overs"), F.sum("balls").cast("bigint").alias("balls"),
+                 F.sum("runs").cast("bigint").alias("runs_conceded"), F.sum("wickets").cast("bigint").alias("wickets"),
+                 F.count(F.lit(1)).alias("spells"), F.max("_overs").cast("bigint").alias("longest_spell"))
+            .withColumn("economy", F.lit(6.0) * F.col("runs_conceded") / F.col("balls")))

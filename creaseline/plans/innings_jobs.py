@@ -87,6 +87,21 @@ SELECT match_id, innings, batter, count(*) AS balls_faced,
        coalesce(bool_or(is_wicket AND player_out = batter), false) AS actually_out
 FROM curve GROUP BY match_id, innings, batter"""
 
+BOWLER_SPELLS_SQL = "WITH " + VALID_BALLS_SQL + """,
+o AS (SELECT match_id, innings, bowler, over_no, count(*) AS balls, sum(runs) AS runs,
+             count(*) FILTER (WHERE is_wicket) AS wickets
+      FROM valid GROUP BY ALL),
+st AS (SELECT *, CASE WHEN over_no - lag(over_no) OVER w <= 2 THEN 0 ELSE 1 END AS s
+       FROM o WINDOW w AS (PARTITION BY match_id, innings, bowler ORDER BY over_no)),
+sp AS (SELECT *, sum(s) OVER (PARTITION BY match_id, innings, bowler ORDER BY over_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell FROM st),
+ps AS (SELECT match_id, innings, bowler, spell, count(*) AS n, sum(balls) AS balls, sum(runs) AS runs,
+              sum(wickets) AS wickets FROM sp GROUP BY ALL)
+SELECT match_id, innings, bowler, sum(n) AS overs, sum(balls) AS balls, sum(runs) AS runs_conceded,
+       sum(wickets) AS wickets, count(*) AS spells, max(n) AS longest_spell,
+       6.0 * sum(runs) / sum(balls) AS economy
+FROM ps GROUP BY match_id, innings, bowler"""
+
 ATTACH_BOWLER_SQL = "WITH " + VALID_BALLS_SQL + """
 SELECT v.match_id, v.line_no, v.innings, v.over_no, v.bowler,
        nullif(trim(l.bowling_plan[v.over_no + 1]), '') AS planned_bowler,
@@ -148,6 +163,11 @@ def predict_dismissal(spark: SparkSession, tables_dir: str, threshold: float = 0
         "match_id", "innings", "batter", "balls_faced", "predicted_ball", "predicted_line", "actually_out")
 
 
+def bowler_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bowler innings: overs, balls, runs conceded, wickets, economy and spells."""
+    return mt.bowler_spells(valid(spark, tables_dir, ["innings", "over_no", "bowler", "runs", "is_wicket"]))
+
+
 def attach_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned bowler of every ball and whether the actual bowler matches it."""
     return lu.attach_bowler(valid(spark, tables_dir, ["innings", "over_no", "bowler"]),

@@ -266,3 +266,13 @@ def test_headerless_csv_round_trip(spark, scratch):
     write_csv(df, scratch + "/t")
     back = read_headerless_csv(spark, scratch + "/t", df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_bowler_spells(spark):
+    # overs 0, 2, 4 form one spell; 9 and 11 a second; runs 1 per ball, one wicket
+    rows = [(1, i, 1, o, "W", 1, i == 3) for i, o in enumerate([0, 0, 2, 4, 9, 11], start=1)]
+    balls = spark.createDataFrame(rows, "match_id long, line_no int, innings int, over_no int, bowler string, "
+                                        "runs int, is_wicket boolean")
+    r = mt.bowler_spells(balls).first()
+    assert (r.overs, r.balls, r.runs_conceded, r.wickets, r.spells, r.longest_spell) == (5, 6, 6, 1, 2, 3)
+    assert r.economy == 6.0
