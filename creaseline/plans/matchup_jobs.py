@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.operators import deliveries as dv
@@ -70,6 +70,19 @@ SEASON_MATCHUP_PROBS_SQL = "WITH " + VALID_BALLS_SQL + "," + SEASON_CTE + f"""
 SELECT s.season, batter, bowler, {_PROBS}
 FROM valid v LEFT JOIN season_of s USING (match_id) GROUP BY s.season, batter, bowler"""
 
+PAIR_FORM_TREND_SQL = "WITH " + VALID_BALLS_SQL + "," + SEASON_CTE + """,
+ps AS (
+  SELECT batter, bowler, TRY_CAST(s.season AS INT) AS season, count(*) AS balls,
+         count(*) FILTER (WHERE is_wicket) AS wickets
+  FROM valid v JOIN season_of s USING (match_id)
+  WHERE TRY_CAST(s.season AS INT) IS NOT NULL GROUP BY ALL),
+w AS (
+  SELECT *, sum(balls) OVER r AS window_balls, sum(wickets) OVER r AS window_wickets
+  FROM ps WINDOW r AS (PARTITION BY batter, bowler ORDER BY season RANGE BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT batter, bowler, season, balls, wickets, window_balls, window_wickets,
+       window_wickets / window_balls AS rolling_wicket_rate
+FROM w"""
+
 VENUE_CTE = """
 venue_of AS (
   SELECT match_id, arg_min(trim(over_ball), line_no) AS venue FROM ball_log
@@ -155,6 +168,28 @@ def season_matchup_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mu.matchup_probs(balls, ["season", "batter", "bowler"])
 
 
+def pair_form_trend(spark: SparkSession, tables_dir: str, seasons: int = 3) -> DataFrame:
+    """Per (batter, bowler, season): balls and wickets, and the wicket rate over
+    the last ``seasons`` seasons up to this one, to see a matchup's form change.
+
+    Seasons are the integer season of the match facts; balls of matches without
+    one are left out. The rolling window is a range frame over the season
+    year per pair, applied to the per-season aggregate (a few rows per pair).
+    """
+    raw = ball_log(spark, tables_dir)
+    season = mt.match_info(raw).select("match_id", F.col("season").try_cast("int").alias("season"))
+    balls = dv.valid_balls(raw, False, PAIR_FIELDS).join(season.where(F.col("season").isNotNull()), "match_id")
+    per_season = balls.groupBy("batter", "bowler", "season").agg(
+        F.count(F.lit(1)).alias("balls"), F.count_if(F.col("is_wicket")).alias("wickets"))
+    w = Window.partitionBy("batter", "bowler").orderBy("season").rangeBetween(-(seasons - 1), 0)
+    return (per_season
+            .withColumn("window_balls", F.sum("balls").over(w))
+            .withColumn("window_wickets", F.sum("wickets").over(w))
+            .withColumn("rolling_wicket_rate", F.col("window_wickets") / F.col("window_balls"))
+            .select("batter", "bowler", "season", "balls", "wickets", "window_balls", "window_wickets",
+                    "rolling_wicket_rate"))
+
+
 def venue_matchup_probs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct matchup probabilities per (venue, batter, bowler), for venue-aware
     estimates; a match without a venue record forms its own (null) group."""
