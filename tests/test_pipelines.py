@@ -158,3 +158,10 @@ def test_factor_score_lines_are_sorted(spark, scratch):
     parsed = parse_score_lines(spark.createDataFrame([(0, ln) for ln in lines], "outcome int, line string"))
     back = {(r.batter_id, r.bowler_id): r.score for r in parsed.collect()}
     assert back == {(r.batter_id, r.bowler_id): r.score for r in scores.collect()}
+
+
+def test_reading_batch_tables_leaves_schemas_unchanged(spark, scratch):
+    before = list(jobs.RUNNING_SCHEMA.fieldNames())
+    jobs.read_running_score(spark, scratch)
+    jobs.read_running_score(spark, scratch)
+    assert list(jobs.RUNNING_SCHEMA.fieldNames()) == before
