@@ -160,6 +160,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row, with all columns, of each group of near duplicates: the one with the smallest id.
+
+    Of repeated rows with that id one stays.
+    """
+    groups = near_duplicate_groups(docs, doc_id, text, shingle, distance)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([doc_id])
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its fingerprint and the group of near duplicates that it belongs to."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
