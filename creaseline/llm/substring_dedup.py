@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creaseline.llm.arrays import Rolling, BYTE_VALUES, chunks, covered, flat, ranges, word_spans
-from creaseline.llm.blocks import BLOCK_SCHEMA, keyed, spans_by_text, text_blocks
-from creaseline.session import read_table
+from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, keyed, spans_by_text, text_blocks
+from creaseline.session import cut_lineage, read_table
 
 ANCHOR_WORDS = 10
 
@@ -71,13 +71,13 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
               .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
                    (F.min("block") != F.max("block")).alias("edges"))
               .where("low < high").select("anchor", "edges"))
-    known = blocks.join(shared, "anchor")
+    known = cut_lineage(blocks.join(shared, "anchor"))
     first = known.groupBy("block").agg(F.min(F.struct("doc_id", "key", "start", "n", "edges")).alias("first"))
     copied = (known.select("key", "doc_id", "start", "n", "block")
               .join(first.select("block", F.col("first.doc_id").alias("source")), "block")
               .where("source < doc_id").select("key", "start", "n", "source"))
     edges = spans_by_text(first.where("first.edges").select("first.*"))
-    windows = (texts.join(edges, "key").dropDuplicates(["key"])
+    windows = (texts.join(edges, "key")
                .mapInArrow(_windows(window), "key long, doc_id long, start int, hash long"))
     earlier = (windows.withColumn("source", F.min("doc_id").over(Window.partitionBy("hash")))
                .where("source < doc_id").select("key", "start", F.lit(1).alias("n"), "source"))
@@ -104,14 +104,14 @@ def _cut(window: int):
         for batch in batches:
             for part in chunks(batch, "text"):
                 rows = []
-                for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("id", "text", "spans"))):
+                for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                     words = text.encode().split()
                     drop = np.zeros(len(words), bool)
                     if spans:
                         starts = ranges(*(np.array([s[k] for s in spans], np.int64) for k in ("start", "n")))
                         drop = covered(len(words), starts, window)
                     kept = [words[i] for i in np.flatnonzero(~drop)] if spans else words
-                    rows.append({"doc_id": doc_id, "n_words": len(words), "n_removed": int(drop.sum()),
+                    rows.append({"doc_id": None if doc_id == LAST_ID else doc_id, "n_words": len(words), "n_removed": int(drop.sum()),
                                  "kept_text": b" ".join(kept).decode(), "factors": _factors(spans or [], window)})
                 yield pa.RecordBatch.from_pylist(rows, schema)
     return run
@@ -131,8 +131,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     """
     texts = keyed(docs, doc_id, text)
     spans = spans_by_text(repeated_spans(texts, window), F.col("source"))
-    rows = texts.withColumn("id", F.expr(f"nullif(doc_id, {(1 << 63) - 1})")).join(spans, "key", "left")
-    return rows.select("id", "text", "spans").mapInArrow(
+    # Both joins take the same columns of the texts, so that these are shuffled once.
+    return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut(window), "doc_id long, n_words long, n_removed long, kept_text string, "
                       "factors array<struct<start:int,length:int,source:long>>")
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import BYTE_VALUES, Rolling, chunks, covered, flat, ranges
-from creaseline.llm.blocks import BLOCK_SCHEMA, keyed, spans_by_text, text_blocks
-from creaseline.session import read_table
+from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, keyed, spans_by_text, text_blocks
+from creaseline.session import cut_lineage, read_table
 
 ANCHOR_BYTES = 48
 #: Shard text merged at once; a larger group of one anchor is merged part by part, each pair of parts together.
@@ -133,13 +133,13 @@ def repeated_strings(texts: DataFrame, window: int) -> DataFrame:
     shared = (blocks.groupBy("anchor").agg(F.count("*").alias("places"),
                                            (F.min("block") != F.max("block")).alias("edges"))
               .where("places > 1").select("anchor", "edges"))
-    known = blocks.join(shared, "anchor")
+    known = cut_lineage(blocks.join(shared, "anchor"))
     first = known.groupBy("block").agg(F.min(F.struct("key", "start", "n", "anchor", "edges")).alias("first"),
                                        F.count("*").alias("places"))
     whole = (known.select("key", "start", "n", "block")
              .join(first.where("places > 1").select("block"), "block").select("key", "start", "n"))
     edges = spans_by_text(first.where("first.edges").select("first.*"), F.col("anchor"))
-    shards = (texts.join(edges, "key").dropDuplicates(["key"])
+    shards = (texts.join(edges, "key")
               .mapInArrow(_shards(window), "key long, start int, anchor long, shard binary"))
     merged = (shards.repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_merge(window), "key long, start int, n int"))
@@ -151,13 +151,13 @@ def _cut(window: int):
         for batch in batches:
             for part in chunks(batch, "text"):
                 out: dict[str, list] = {c: [] for c in ("doc_id", "n_bytes", "n_removed", "n_spans", "kept")}
-                for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("id", "text", "spans"))):
+                for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                     data = np.frombuffer(text.encode(), np.uint8)
                     drop = np.zeros(len(data), bool)
                     if spans:
                         starts = ranges(*(np.array([s[k] for s in spans], np.int64) for k in ("start", "n")))
                         drop = covered(len(data), starts, window)
-                    out["doc_id"].append(doc_id)
+                    out["doc_id"].append(None if doc_id == LAST_ID else doc_id)
                     out["n_bytes"].append(len(data))
                     out["n_removed"].append(int(drop.sum()))
                     out["n_spans"].append(int((drop & ~np.append(False, drop[:-1])).sum()) if len(drop) else 0)
@@ -179,8 +179,8 @@ def remove_repeated_strings(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     texts = keyed(docs, doc_id, text)
     spans = spans_by_text(repeated_strings(texts, window))
-    rows = texts.withColumn("id", F.expr(f"nullif(doc_id, {(1 << 63) - 1})")).join(spans, "key", "left")
-    return rows.select("id", "text", "spans").mapInArrow(
+    # Both joins take the same columns of the texts, so that these are shuffled once.
+    return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _cut(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
