@@ -111,9 +111,10 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, counts) + np.arange(int(counts.sum()))
 
 
-def covered(size: int, starts: np.ndarray, length: int) -> np.ndarray:
-    """Marks positions inside any run of ``length`` that begins at one of ``starts``."""
-    change = np.zeros(size + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(starts + length, size), -1)
+def covered(size: int, spans: list[dict] | None, window: int) -> np.ndarray:
+    """Marks positions inside the windows of the spans (n windows from start on)."""
+    if not spans:
+        return np.zeros(size, bool)
+    start, n = (np.array([s[k] for s in spans], np.int64) for k in ("start", "n"))
+    change = np.bincount(start, minlength=size + 1) - np.bincount(start + n + window - 1, minlength=size + 1)
     return np.cumsum(change[:size]) > 0

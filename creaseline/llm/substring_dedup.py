@@ -106,10 +106,7 @@ def _cut(window: int):
                 rows = []
                 for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                     words = text.encode().split()
-                    drop = np.zeros(len(words), bool)
-                    if spans:
-                        starts = ranges(*(np.array([s[k] for s in spans], np.int64) for k in ("start", "n")))
-                        drop = covered(len(words), starts, window)
+                    drop = covered(len(words), spans, window)
                     kept = [words[i] for i in np.flatnonzero(~drop)] if spans else words
                     rows.append({"doc_id": None if doc_id == LAST_ID else doc_id, "n_words": len(words), "n_removed": int(drop.sum()),
                                  "kept_text": b" ".join(kept).decode(), "factors": _factors(spans or [], window)})

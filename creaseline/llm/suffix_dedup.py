@@ -21,7 +21,9 @@ from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, keyed, spans_by_text, t
 from creaseline.session import cut_lineage, read_table
 
 ANCHOR_BYTES = 48
-#: Shard text merged at once; a larger group of one anchor is merged part by part, each pair of parts together.
+#: Small groups are merged together up to this size, at which symbols of eight bytes have codes of 16 bits.
+READY_BYTES = 48_000
+#: A larger group of one anchor is merged part by part, each pair of parts together.
 MERGE_BYTES = 1 << 18
 
 
@@ -58,21 +60,34 @@ def _shards(window: int):
     return run
 
 
+def _symbols(data: np.ndarray, most: int) -> tuple[np.ndarray, int]:
+    """The widest symbol of up to ``most`` bytes that ends before each place, as an ordered 16-bit code."""
+    codes, width = np.roll(data, 1).astype(np.uint64), 1
+    found = codes.astype(np.uint16)
+    while 2 * width <= min(most, 8):
+        codes = np.roll(codes, width) << np.uint64(8 * width) | codes
+        values, numbers = np.unique(codes, return_inverse=True)
+        if len(values) > 1 << 16:
+            break
+        found, width = numbers.astype(np.uint16), 2 * width
+    return found, width
+
+
 def merge_transforms(shards: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """Shard and offset of every window that begins at two or more places of the shards.
 
-    ``order`` is the interleave of all shards' suffixes; the bytes before them
-    are the merged transform. A stable distribution by these bytes refines an
-    interleave that is right for r symbols to one for r + 1; two bytes make one
-    symbol here, as the radix sort takes both at once.
+    ``order`` is the interleave of all shards' suffixes; the symbols before them
+    are the merged transform. A stable distribution by these symbols refines an
+    interleave that is right for r bytes to one that is right for a symbol more.
     """
     data = np.frombuffer(b"\xff".join(shards) + b"\xff", np.uint8)
-    order = np.arange(len(data), dtype=np.int32)
-    one = np.roll(data, 1)
-    two = np.roll(data, 2).astype(np.uint16) << 8 | one
-    for before, step in [(two, 2)] * (window // 2) + [(one, 1)] * (window % 2):
-        order = order[np.argsort(before[order], kind="stable")] - step
-        order[order < 0] += len(data)
+    order, done = np.arange(len(data), dtype=np.int32), 0
+    while done < window:
+        before, width = _symbols(data, window - done)
+        for _ in range((window - done) // width):
+            order = order[np.argsort(before[order], kind="stable")] - np.int32(width)
+            order[order < 0] += len(data)
+            done += width
     sizes = np.array([len(s) + 1 for s in shards])
     first = np.cumsum(sizes) - sizes
     whole = np.zeros(len(data), bool)
@@ -114,7 +129,7 @@ def _merge(window: int):
                         ready += group
                         size += sum(len(r[3]) for r in group)
                     group = []
-                    if size > MERGE_BYTES:
+                    if size > READY_BYTES:
                         yield merged(ready)
                         ready, size = [], 0
                 group.append(row)
@@ -153,10 +168,7 @@ def _cut(window: int):
                 out: dict[str, list] = {c: [] for c in ("doc_id", "n_bytes", "n_removed", "n_spans", "kept")}
                 for doc_id, text, spans in zip(*(part.column(c).to_pylist() for c in ("doc_id", "text", "spans"))):
                     data = np.frombuffer(text.encode(), np.uint8)
-                    drop = np.zeros(len(data), bool)
-                    if spans:
-                        starts = ranges(*(np.array([s[k] for s in spans], np.int64) for k in ("start", "n")))
-                        drop = covered(len(data), starts, window)
+                    drop = covered(len(data), spans, window)
                     out["doc_id"].append(None if doc_id == LAST_ID else doc_id)
                     out["n_bytes"].append(len(data))
                     out["n_removed"].append(int(drop.sum()))
