@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm.arrays import chunks, ranges
+from creaseline.llm.arrays import CHUNK_BYTES, chunks, ranges
 from creaseline.session import cut_lineage, read_table
 
 SHARD_PIECES = 30_000
 CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 0
+PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
+                    ("ids_crc32", pa.int64())])
 
 
 class WordTokens:
@@ -36,6 +38,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a Spark task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -49,13 +52,16 @@ class WordTokens:
     def _look_up(self, words: list[str]) -> np.ndarray:
         if len(self.place) > CACHED_WORDS:
             self.clear()
-        new = [w for w in words if w not in self.place]
-        if new:
+        known = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(known < 0)
+        if len(missing):
+            new = [words[i] for i in missing.tolist()]
             coded = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+            known[missing] = np.arange(len(self.place), len(self.place) + len(new))
+            self.place.update(zip(new, known[missing].tolist()))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
             self.first = np.append(self.first, self.first[-1] + np.cumsum([len(c) for c in coded]))
-        return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        return known
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids after each other and the offsets of each text's."""
@@ -73,8 +79,8 @@ _TOKENS: dict[str, WordTokens] = {}
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text",
-                 length: int = 2048) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32 and ids of every document's pieces.
+                 length: int = 2048, ids: bool = True) -> DataFrame:
+    """doc_id, piece, start, length, ids_crc32 and, on request, ids of every document's pieces.
 
     A document's ids end with END_OF_TEXT; only documents longer than
     ``length`` are cut. Null and empty texts give a piece of one id.
@@ -83,24 +89,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         if tokenizer not in _TOKENS:  # kept by the worker process for its next tasks
             _TOKENS[tokenizer] = WordTokens(tokenizer)
         for batch in batches:
-            for part in chunks(batch, "text"):
-                ids, ends = _TOKENS[tokenizer].encode(part.column("text"))
-                out: dict[str, list] = {c: [] for c in ("doc_id", "piece", "start", "length", "ids_crc32", "ids")}
-                for row, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist())):
-                    whole = np.append(ids[a:b], np.uint32(END_OF_TEXT)).astype("<u4")
+            for part in chunks(batch, "text", 3 * CHUNK_BYTES):
+                found, ends = _TOKENS[tokenizer].encode(part.column("text"))
+                rows, own_ids = [], []
+                for doc, a, b in zip(part.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
+                    whole = np.append(found[a:b], np.uint32(END_OF_TEXT)).astype("<u4")
                     for piece, start in enumerate(range(0, len(whole), length)):
                         own = whole[start:start + length]
-                        values = (part.column("doc_id")[row].as_py(), piece, start, len(own), zlib.crc32(own.tobytes()), own)
-                        for column, value in zip(out.values(), values):
-                            column.append(value)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out["doc_id"], pa.int64()), pa.array(out["piece"], pa.int32()),
-                     pa.array(out["start"], pa.int64()), pa.array(out["length"], pa.int64()),
-                     pa.array(out["ids_crc32"], pa.int64()),
-                     pa.array([x.view(np.int32) for x in out["ids"]], pa.list_(pa.int32()))], list(out))
+                        rows.append((doc, piece, start, len(own), zlib.crc32(own)))
+                        if ids:
+                            own_ids.append(own.view(np.int32))
+                columns = [pa.array(values, kind.type) for values, kind in zip(zip(*rows), PIECES)]
+                if ids:
+                    columns.append(pa.array(own_ids, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, [*PIECES.names, "ids"][:len(columns)])
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+        run, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * ids)
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,8 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 2048, ids: boo
     Repeated rows are packed each for itself, other columns are not read, and
     an empty table gives no pieces.
     """
-    pieces = token_pieces(docs, tokenizer, length=length)
-    return pack(pieces if ids else pieces.drop("ids"), length)
+    return pack(token_pieces(docs, tokenizer, length=length, ids=ids), length)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
