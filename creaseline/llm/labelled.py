@@ -14,5 +14,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def training_sample(rows: DataFrame, size: int, doc_id: str = "doc_id") -> DataFrame:
-    """At most ``size`` rows outside the held-out quarter, spread evenly by a hash of their id."""
-    return rows.where(~held_out(doc_id)).orderBy(F.xxhash64(doc_id, F.lit(1)), doc_id).limit(size)
+    """About ``size`` rows outside the held-out quarter, chosen by a hash of their id; all if there are fewer."""
+    own = rows.where(~held_out(doc_id))
+    total = max(1, own.count())
+    return own.where(F.pmod(F.xxhash64(doc_id, F.lit(1)), F.lit(total)) < size)

@@ -86,7 +86,7 @@ def best_paths(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndar
 
 
 def learn_languages(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Trigram scores from doc_id, text and lang of at most ``rows`` rows; held-out rows are never used."""
+    """Trigram scores from doc_id, text and lang of about ``rows`` rows at most; held-out rows are never used."""
     sample = cut_lineage(training_sample(labelled.where("lang is not null and text is not null"), rows)
                          .select("text", "lang"))
     languages = sorted(r.lang for r in sample.select("lang").distinct().collect())

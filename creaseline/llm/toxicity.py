@@ -101,7 +101,7 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
 
 
 def learn_lexicon(labelled: DataFrame, rows: int = TRAINING_ROWS, terms: int = LEXICON_TERMS) -> Lexicon:
-    """A lexicon from doc_id, text and toxic (0 or 1) of at most ``rows`` rows.
+    """A lexicon from doc_id, text and toxic (0 or 1) of about ``rows`` rows at most.
 
     Held-out rows are never used. The first half of the sample gives the terms,
     all of it the calibration. Without labelled rows the lexicon is empty.
@@ -150,7 +150,9 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text", score:
 
 def learn_from_tables(spark: SparkSession, tables_dir: str) -> Lexicon:
     documents, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    return learn_lexicon(documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    chosen = training_sample(labels.select("doc_id", "toxic").where("toxic is not null"), TRAINING_ROWS)
+    # The sample has a fixed size, so it may be sent to every executor.
+    return learn_lexicon(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
