@@ -141,23 +141,26 @@ def lloyd(points: DataFrame, seeds: Centroids, max_iter: int = MAX_ITER) -> tupl
     return cents, passes
 
 
+def _in_label_order(cs: list[Centroid]) -> list[Centroid]:
+    return sorted(cs, key=lambda c: (c.f1, c.f2, c.key))
+
+
 def label_centroids(cents: Centroids) -> Centroids:
     """Final labels 1..n per role, numbering centroids by (f1, f2) ascending."""
-    out: Centroids = {}
-    for role, cs in cents.items():
-        ordered = sorted(cs, key=lambda c: (c.f1, c.f2, c.key))
-        out[role] = [Centroid(i + 1, c.f1, c.f2) for i, c in enumerate(ordered)]
-    return out
+    return {role: [Centroid(i + 1, c.f1, c.f2) for i, c in enumerate(_in_label_order(cs))] for role, cs in cents.items()}
+
 
+def assign_labels(points: DataFrame, final: Centroids) -> DataFrame:
+    """(role, player, cluster, centroid_f1, centroid_f2) for every point.
 
-def assign_labels(points: DataFrame, labelled: Centroids) -> DataFrame:
-    """(role, player, cluster, centroid_f1, centroid_f2) for every point."""
-    rows = [(role, c.key, c.f1, c.f2) for role, cs in labelled.items() for c in cs]
-    spark = points.sparkSession
-    table = spark.createDataFrame(rows, "role string, cluster int, centroid_f1 double, centroid_f2 double")
-    assigned = with_nearest(points, labelled, "cluster")
+    Points are assigned by seed key, as in the passes, so that ties fall the
+    same way; the label only names the centroid found.
+    """
+    rows = [(role, c.key, i + 1, c.f1, c.f2) for role, cs in final.items() for i, c in enumerate(_in_label_order(cs))]
+    table = points.sparkSession.createDataFrame(
+        rows, "role string, seed_key int, cluster int, centroid_f1 double, centroid_f2 double")
     # k rows per role: a bounded lookup table, broadcast by construction
-    return (assigned.join(F.broadcast(table), ["role", "cluster"], "left")
+    return (with_nearest(points, final).join(F.broadcast(table), ["role", "seed_key"], "left")
             .select("role", "player", "cluster", "centroid_f1", "centroid_f2"))
 
 
@@ -171,6 +174,5 @@ def cluster_players(points: DataFrame, k: int = K, seed: int = SEED, max_iter: i
     points = cut_lineage(points).persist()
     seeds = collect_centroids(seed_points(points, k, seed))
     final, passes = lloyd(points, seeds, max_iter)
-    labelled = label_centroids(final)
-    labels = assign_labels(points, labelled)
-    return labels, labelled, passes
+    points.unpersist()
+    return assign_labels(points, final), label_centroids(final), passes

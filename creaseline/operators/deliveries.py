@@ -147,6 +147,19 @@ def quarantine(raw: DataFrame, with_received: bool = True) -> DataFrame:
             .select(*KEYS, "reason", *[F.col(f"raw_{c}").alias(c) for c in LOG_FIELDS], *time))
 
 
+def accepted(records: DataFrame) -> DataFrame:
+    """The deliveries among :func:`ball_records`."""
+    time = [c for c in records.columns if c == "received_at"]
+    return records.where(F.col("reason") == "valid").select(*DELIVERY_COLUMNS, *time)
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """The quarantined ones among :func:`ball_records`, with their raw fields."""
+    time = [c for c in records.columns if c == "received_at"]
+    return records.where(F.col("reason") != "valid").select(
+        *KEYS, "reason", *[F.col(f"raw_{c}").alias(c) for c in LOG_FIELDS], *time)
+
+
 def quality_counts(raw: DataFrame) -> DataFrame:
     """Distinct ball records per first failing rule (``valid`` when none fails)."""
     recs = _projected(raw, False).select(*KEYS, "reason")

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from creaseline.session import read_table, work_dir
 from creaseline.sources.sinks import write_csv, write_parquet
@@ -21,15 +20,14 @@ def output_root(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def csv_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write headerless CSV, then serve the result from the written files.
+    """Write headerless CSV for other tools; serve the result from a Parquet copy beside it.
 
-    Doubles are written with Java's shortest round-trip form, so reading back
-    with the same schema returns identical values; the returned frame no
-    longer carries the computing lineage.
+    Parquet returns every name exactly, also with line breaks or blanks that
+    CSV readers treat in their own ways.
     """
-    schema: StructType = df.schema
-    write_csv(df, path)
-    return df.sparkSession.read.schema(schema).option("header", "false").csv(path)
+    out = parquet_and_reload(df, f"{path}_table")
+    write_csv(out, path)
+    return out
 
 
 def parquet_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.operators import deliveries as dv
 from creaseline.operators import matches as mt
 from creaseline.operators import matchups as mu
-from creaseline.plans.common import csv_and_reload, load, output_root, parquet_and_reload, sub
+from creaseline.plans.common import csv_and_reload, load, output_root, sub
 from creaseline.sources.log_text import split_log_lines
+from creaseline.sources.sinks import write_parquet
 
 # Valid balls of the ball log in plain SQL (DuckDB dialect): the reference
 # statement of the validation rules, used by the tests and shared by the other
@@ -135,6 +136,14 @@ def ball_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "ball_log")
 
 
+def write_ball_tables(raw: DataFrame, root: str, with_received: bool = True) -> None:
+    """Validate the records once; write ``root/deliveries`` and ``root/quarantine``."""
+    records = dv.ball_records(raw, with_received).persist()
+    write_parquet(dv.rejected(records), sub(root, "quarantine"))
+    write_parquet(dv.accepted(records).sortWithinPartitions("match_id", "line_no"), sub(root, "deliveries"))
+    records.unpersist()
+
+
 def ingest_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and clean ball records into the deliveries table; quarantine the rest.
 
@@ -142,10 +151,8 @@ def ingest_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None
     leaves the same tables. The result is served from the written table.
     """
     root = output_root(spark, "ingest_deliveries", out_dir)
-    raw = ball_log(spark, tables_dir)
-    dv.quarantine(raw).write.mode("overwrite").parquet(sub(root, "quarantine"))
-    table = dv.deliveries(raw).sortWithinPartitions("match_id", "line_no")
-    return parquet_and_reload(table, sub(root, "deliveries"))
+    write_ball_tables(ball_log(spark, tables_dir), root)
+    return spark.read.parquet(sub(root, "deliveries"))
 
 
 def ball_log_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,10 +178,8 @@ def parsed_log_balls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_log_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse raw comma-separated log lines into valid balls; quarantine the failures."""
     root = output_root(spark, "parse_log_files", out_dir)
-    fields = parsed_log_balls(spark, tables_dir)
-    dv.quarantine(fields, with_received=False).write.mode("overwrite").parquet(sub(root, "quarantine"))
-    balls = dv.valid_balls(fields, with_received=False).select(*dv.DELIVERY_COLUMNS)
-    return parquet_and_reload(balls, sub(root, "deliveries"))
+    write_ball_tables(parsed_log_balls(spark, tables_dir), root, with_received=False)
+    return spark.read.parquet(sub(root, "deliveries"))
 
 
 def direct_matchup_probs_from_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

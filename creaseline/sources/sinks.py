@@ -1,14 +1,17 @@
-"""Writers: headerless CSV, tuple text, and completion checks for resumable stages."""
+"""Writers: headerless CSV, tuple text, and markers of finished work."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Headerless CSV in column order (the exchange format of the estimate tables)."""
-    df.write.mode(mode).option("header", "false").csv(path)
+    (df.write.mode(mode).option("header", "false").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
@@ -46,6 +49,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A Spark write committed completely leaves ``_SUCCESS`` in its folder."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """A new one-line file that appears only when its text is complete."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    part, whole = hadoop.Path(f"{path}.part-{uuid.uuid4().hex[:12]}"), hadoop.Path(path)
+    fs = whole.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(part, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(part, whole):
+        raise OSError(f"cannot write {path}")
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The line of a marker file; None without the file."""
+    if not path_exists(spark, path):
+        return None
+    java = spark.sparkContext._jvm.java.io
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
+    try:
+        return java.BufferedReader(java.InputStreamReader(stream)).readLine()
+    finally:
+        stream.close()

@@ -11,7 +11,7 @@ LABEL_LINE = r"^\( *'(.*)' *, *([+-]?[0-9]+) *\)\z"
 
 # ((A, B), S): two integer ids and a score that may be signed, in exponent
 # form, or nan / inf in any case.
-_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?(?:[nN][aA][nN]|[iI][nN][fF](?:[iI][nN][iI][tT][yY])?)"
+_NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[nN][aA][nN]|-?[iI][nN][fF]"
 SCORE_LINE = r"^\(\( *([+-]?[0-9]+) *, *([+-]?[0-9]+) *\) *, *(" + _NUMBER + r") *\)\z"
 
 
@@ -32,11 +32,11 @@ def parse_label_lines(labels: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_score_number(text):
-    """A score token -> double; nan and inf (any case, signed) become the special values."""
+    """A score token -> double; nan, inf and -inf (any case) become the special values."""
     low = F.lower(text)
-    return (F.when(low.rlike(r"^[+-]?nan\z"), F.lit(float("nan")))
-            .when(low.rlike(r"^-inf(inity)?\z"), F.lit(float("-inf")))
-            .when(low.rlike(r"^\+?inf(inity)?\z"), F.lit(float("inf")))
+    return (F.when(low.rlike(r"^nan\z"), F.lit(float("nan")))
+            .when(low.rlike(r"^-inf\z"), F.lit(float("-inf")))
+            .when(low.rlike(r"^inf\z"), F.lit(float("inf")))
             .otherwise(text.try_cast("double")))
 
 

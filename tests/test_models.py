@@ -216,3 +216,11 @@ def test_backoff_accuracy_matches_brute_force(spark):
     if gaps:
         assert got["cluster"].mae_p_wicket == pytest.approx(sum(gaps) / len(gaps))
     assert set(got) == {"cluster", "latent"}
+
+
+def test_ties_between_centroids_go_to_the_lowest_seed(spark):
+    points = spark.createDataFrame([("bat", "a", 0.0, 0.0), ("bat", "b", 1.0, 0.0), ("bat", "c", 3.0, 0.0)],
+                                   "role string, player string, f1 double, f2 double")
+    final, _ = cl.lloyd(points, {"bat": [cl.Centroid(1, 2.0, 0.0), cl.Centroid(2, 0.0, 0.0)]})
+    found = {r.player: (r.cluster, r.centroid_f1) for r in cl.assign_labels(points, final).collect()}
+    assert found == {"a": (1, 0.0), "b": (2, 2.0), "c": (2, 2.0)}

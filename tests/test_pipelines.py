@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from creaseline.operators import deliveries as dv
@@ -38,7 +39,8 @@ def test_streams_survive_restart_and_repeats(spark, scratch):
              line(1, 4, 3, dis="bowled", runs="0"), line(1, 5, 4, runs="x")]
     # the same line again in a later file, plus a line of the same innings that arrives late
     second = [line(1, 3, 2, runs="4"), line(1, 7, 60, runs="6"), line(2, 1, 61, innings="2", runs="2")]
-    third = [line(1, 6, 90, runs="2"), line(1, 7, 60, runs="6")]
+    # hours later: a re-delivered line, a line far behind the newest, and an earlier copy of a stored line
+    third = [line(1, 6, 90, runs="2"), line(1, 2, 900), line(3, 1, 900), line(2, 2, -300), line(1, 7, 59, runs="6")]
     all_rows = first + second + third
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     starts = [jobs.start_ingest, jobs.start_matchup_counts, jobs.start_innings_scores, jobs.start_running_score,
@@ -63,7 +65,8 @@ def test_streams_survive_restart_and_repeats(spark, scratch):
                                                            "total_runs", "total_wickets")), label="running")
     arrivals = {r.window_start: (r.lines, r.ball_lines, r.matches)
                 for r in jobs.read_arrivals(spark, os.path.join(out, "start_arrivals")).collect()}
-    assert arrivals == {T0: (5, 4, 1), T0 + dt.timedelta(hours=1): (3, 3, 2)}
+    hours = dt.timedelta(hours=1)
+    assert arrivals == {T0 - 5 * hours: (1, 1, 1), T0: (6, 5, 1), T0 + hours: (2, 2, 2), T0 + 15 * hours: (1, 1, 1)}
 
 
 def test_refresh_resumes_and_matches_parts(spark, scratch):
@@ -81,6 +84,40 @@ def test_refresh_resumes_and_matches_parts(spark, scratch):
     assert_same_rows(first, rows_of(expected), label="parts")
 
 
+def test_refresh_follows_changed_inputs(spark, scratch):
+    folder, out = tables_dir("sf0.001"), os.path.join(scratch, "out")
+    for name in ("ball_log", "player_labels", "pair_scores", "lineups", "player_ids"):
+        rows = read_table(spark, folder, name)
+        (rows.limit(40) if name == "lineups" else rows).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    before = refresh.refresh(spark, scratch, out).count()
+    read_table(spark, folder, "lineups").write.mode("overwrite").parquet(os.path.join(scratch, "lineups.parquet"))
+    after = refresh.refresh(spark, scratch, out)
+    assert before < after.count() == cluster_jobs.backoff_cluster(spark, folder).count()
+
+
+def test_upsert_after_a_stop_at_any_step(spark, scratch, monkeypatch):
+    log, store = read_table(spark, tables_dir("sf0.001"), "ball_log"), refresh.PairStore(spark, scratch)
+    middle = log.agg(F.expr("percentile_approx(unix_micros(received_at), 0.5)")).first()[0]
+    kept = rows_of(store.upsert(log, middle))
+    real = {name: getattr(refresh, name) for name in ("write_parquet", "write_marker")}
+    for name, allowed in (("write_parquet", 0), ("write_parquet", 1), ("write_marker", 0)):
+        calls = iter(range(10))
+
+        def stop(*args, name=name, allowed=allowed, calls=calls):
+            if next(calls) == allowed:
+                raise InterruptedError
+            real[name](*args)
+
+        monkeypatch.setattr(refresh, name, stop)
+        with pytest.raises(InterruptedError):
+            store.upsert(log, dt.datetime(2100, 1, 1))
+        monkeypatch.setattr(refresh, name, real[name])
+        assert_same_rows(rows_of(store.table()), kept, label="after a stop")
+    expected = mu.counts_to_probs(mu.outcome_counts(dv.valid_balls(log)), keep_counts=True)
+    assert_same_rows(rows_of(store.upsert(log, dt.datetime(2100, 1, 1))),
+                     rows_of(expected.select(*refresh.PAIR_TABLE_COLUMNS)), label="next run")
+
+
 def test_incremental_upsert_equals_batch(spark, scratch):
     folder = tables_dir("sf0.001")
     got = refresh.incremental_matchup_upsert(spark, folder, runs=3, out_dir=scratch)
@@ -88,7 +125,7 @@ def test_incremental_upsert_equals_batch(spark, scratch):
     expected = mu.counts_to_probs(mu.outcome_counts(balls), keep_counts=True).select(*refresh.PAIR_TABLE_COLUMNS)
     assert_same_rows(rows_of(got), rows_of(expected), label="upsert")
     store = refresh.PairStore(spark, scratch)
-    assert [r for r, _ in store.committed()] == [1, 2, 3]
+    assert store.runs() == [1, 2, 3]
     # a further run with nothing new leaves the table unchanged
     again = store.upsert(read_table(spark, folder, "ball_log"), dt.datetime(2100, 1, 1))
     assert_same_rows(rows_of(again), rows_of(expected), label="idempotent")
@@ -165,3 +202,12 @@ def test_reading_batch_tables_leaves_schemas_unchanged(spark, scratch):
     jobs.read_running_score(spark, scratch)
     jobs.read_running_score(spark, scratch)
     assert list(jobs.RUNNING_SCHEMA.fieldNames()) == before
+
+
+def test_names_come_back_exactly(spark, scratch):
+    from creaseline.plans.common import csv_and_reload
+
+    # Names made up to hold what CSV files treat specially.
+    names = [("\tTab", 1), ("two\nlines", 2), ('a "quoted" name', 3), ("back\\slash", 4), (" blank ", 5)]
+    out = csv_and_reload(spark.createDataFrame(names, "player string, n int"), os.path.join(scratch, "names"))
+    assert sorted(rows_of(out)) == sorted(names)
