@@ -37,6 +37,12 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_WINDOWS else df
 
 
+def _surrounded(postings: DataFrame, length: int) -> DataFrame:
+    """Postings with the words around their place, from number ``from`` on, instead of all words."""
+    return (postings.withColumn("from", F.expr(f"greatest(place - {length - 1}, 0)"))
+            .withColumn("around", F.expr(f"slice(words, `from` + 1, {2 * length - 1})")).drop("words"))
+
+
 def phrase_matches(texts: DataFrame, windows: DataFrame, length: int) -> DataFrame:
     """key, start, n and items of every occurrence of a window in the keyed texts."""
     windows = cut_lineage(windows)
@@ -52,11 +58,10 @@ def phrase_matches(texts: DataFrame, windows: DataFrame, length: int) -> DataFra
         F.first("window").alias("window"), F.first("items").alias("items"),
         F.min(F.struct(F.coalesce("places", F.lit(0)).alias("places"), "at", "term")).alias("rare"))
         .where("rare.places > 0").select("window", "items", F.col("rare.at").alias("at"), F.col("rare.term").alias("term")))
-    postings = (tokens.select("key", "words", F.posexplode("words").alias("place", "term"))
-                .select("key", "place", "term",
-                        F.expr(f"greatest(place - {length - 1}, 0)").alias("from"),
-                        F.expr(f"slice(words, greatest(place - {length - 1}, 0) + 1, {2 * length - 1})").alias("around")))
-    met = postings.join(_small(rarest, count), "term").withColumn("start", F.expr("place - at"))
+    postings = tokens.select("key", "words", F.posexplode("words").alias("place", "term"))
+    # A broadcast join needs the words around a place only where it matches; a shuffle carries them instead of whole texts.
+    met = (_surrounded(postings.join(F.broadcast(rarest), "term"), length) if count <= BROADCAST_WINDOWS
+           else _surrounded(postings, length).join(rarest, "term")).withColumn("start", F.expr("place - at"))
     same = F.expr("start >= 0 and slice(around, greatest(start - `from`, 0) + 1, size(window)) = window")
     return met.where(same).select("key", "start", F.size("window").alias("n"), "items")
 
