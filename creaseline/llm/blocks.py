@@ -17,6 +17,7 @@ from creaseline.llm.arrays import Rolling, ranges, sliding_min
 
 BLOCK_SCHEMA = "key long, doc_id long, start int, n int, anchor long, block long"
 LAST_ID = (1 << 63) - 1
+HOT_KEYS = 1000
 
 
 def keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -49,3 +50,20 @@ def text_blocks(rolling: Rolling, offsets: np.ndarray, window: int, anchor: int)
 def spans_by_text(spans: DataFrame, *more: Column) -> DataFrame:
     """All spans (start, n, ...) of a text in one array; a text's length bounds it."""
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "n", *more)).alias("spans"))
+
+
+def join_counted(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Inner join of rows (with key and start) and keys, which holds each ``key`` once with its ``copies`` in rows.
+
+    A key with over a thousandth of all copies is hot. There are fewer than a
+    thousand such keys, so they are broadcast, and their rows are spread over
+    all tasks instead of meeting in one.
+    """
+    found = F.struct(*[c for c in keys.columns if c not in (key, "copies")])
+    limit = (keys.agg(F.sum("copies")).first()[0] or 0) / HOT_KEYS
+    hot = keys.where(F.col("copies") > limit).select(key, found.alias("_hot"))
+    rest = keys.where(F.col("copies") <= limit).select(F.col(key).alias("_at"), found.alias("_rest"))
+    spread = rows.join(F.broadcast(hot), key, "left").withColumn(
+        "_at", F.when(F.col("_hot").isNull(), F.col(key)).otherwise(F.xxhash64("key", "start")))
+    return (spread.join(rest, "_at", "left").withColumn("_found", F.coalesce("_hot", "_rest"))
+            .where("_found is not null").select(*rows.columns, "_found.*"))

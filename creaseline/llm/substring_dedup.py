@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creaseline.llm.arrays import Rolling, BYTE_VALUES, chunks, covered, flat, ranges, word_spans
-from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, keyed, spans_by_text, text_blocks
+from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, join_counted, keyed, spans_by_text, text_blocks
 from creaseline.session import cut_lineage, read_table
 
 ANCHOR_WORDS = 10
@@ -67,14 +67,16 @@ def _windows(window: int):
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """key, start, n, source: n windows from word start on also begin in the earlier document source."""
     blocks = texts.mapInArrow(_blocks(window), BLOCK_SCHEMA)
-    shared = (blocks.groupBy("anchor")
-              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-                   (F.min("block") != F.max("block")).alias("edges"))
-              .where("low < high").select("anchor", "edges"))
-    known = cut_lineage(blocks.join(shared, "anchor"))
-    first = known.groupBy("block").agg(F.min(F.struct("doc_id", "key", "start", "n", "edges")).alias("first"))
-    copied = (known.select("key", "doc_id", "start", "n", "block")
-              .join(first.select("block", F.col("first.doc_id").alias("source")), "block")
+    shared = cut_lineage(blocks.groupBy("anchor")
+                         .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("copies"),
+                              (F.min("block") != F.max("block")).alias("edges"))
+                         .where("low < high").select("anchor", "edges", "copies"))
+    known = cut_lineage(join_counted(blocks, shared, "anchor"))
+    first = cut_lineage(known.groupBy("block").agg(
+        F.min(F.struct("doc_id", "key", "start", "n", "edges")).alias("first"),
+        F.max("doc_id").alias("last"), F.count("*").alias("copies")))
+    sources = first.where("first.doc_id < last").select("block", F.col("first.doc_id").alias("source"), "copies")
+    copied = (join_counted(known.select("key", "doc_id", "start", "n", "block"), sources, "block")
               .where("source < doc_id").select("key", "start", "n", "source"))
     edges = spans_by_text(first.where("first.edges").select("first.*"))
     windows = (texts.join(edges, "key")
@@ -114,8 +116,6 @@ def _cut(window: int):
     return run
 
 
-
-
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                              window: int = 50) -> DataFrame:
     """Each document without the words of windows that begin in a document with a smaller id.

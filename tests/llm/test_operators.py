@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm import (decontamination, language_id, licenses, packing, personal_data, quality, simhash_dedup,
                             substring_dedup, suffix_dedup, toxicity)
+from creaseline.llm.blocks import join_counted
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, spans string"
 WORDS = "time river stone of the and light under green paper glass seven quiet market bridge".split()
@@ -64,6 +65,16 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_join_with_hot_and_rare_keys_equals_an_inner_join(spark):
+    rows = spark.range(4000).selectExpr("id as key", "cast(id % 7 as int) as start", "if(id % 3 = 0, 0, id) as hash")
+    keys = rows.groupBy("hash").count().where("hash % 5 = 0").selectExpr("hash", "hash * 2 as source", "count as copies")
+    got = join_counted(rows, keys, "hash")
+    assert got.columns == ["key", "start", "hash", "source"]
+    expected = [(i, i % 7, h, 2 * h) for i in range(4000) for h in [0 if i % 3 == 0 else i] if h % 5 == 0]
+    assert sorted(map(tuple, got.collect())) == expected
+    assert join_counted(rows, keys.limit(0), "hash").count() == 0
+
+
 def test_repeated_strings(docs, empty):
     data = [(t or "").encode() for t in odd_texts()]
     places = Counter(b[k:k + 200] for b in data for k in range(len(b) - 199))
