@@ -71,11 +71,13 @@ SELECT s.season, batter, bowler, {_PROBS}
 FROM valid v LEFT JOIN season_of s USING (match_id) GROUP BY s.season, batter, bowler"""
 
 PAIR_FORM_TREND_SQL = "WITH " + VALID_BALLS_SQL + "," + SEASON_CTE + """,
+years AS (
+  SELECT match_id, TRY_CAST(regexp_extract(season, '^[0-9]+') AS INT) AS season FROM season_of),
 ps AS (
-  SELECT batter, bowler, TRY_CAST(s.season AS INT) AS season, count(*) AS balls,
+  SELECT batter, bowler, s.season, count(*) AS balls,
          count(*) FILTER (WHERE is_wicket) AS wickets
-  FROM valid v JOIN season_of s USING (match_id)
-  WHERE TRY_CAST(s.season AS INT) IS NOT NULL GROUP BY ALL),
+  FROM valid v JOIN years s USING (match_id)
+  WHERE s.season IS NOT NULL GROUP BY ALL),
 w AS (
   SELECT *, sum(balls) OVER r AS window_balls, sum(wickets) OVER r AS window_wickets
   FROM ps WINDOW r AS (PARTITION BY batter, bowler ORDER BY season RANGE BETWEEN 2 PRECEDING AND CURRENT ROW))
@@ -172,12 +174,13 @@ def pair_form_trend(spark: SparkSession, tables_dir: str, seasons: int = 3) -> D
     """Per (batter, bowler, season): balls and wickets, and the wicket rate over
     the last ``seasons`` seasons up to this one, to see a matchup's form change.
 
-    Seasons are the integer season of the match facts; balls of matches without
-    one are left out. The rolling window is a range frame over the season
+    A season is the year that its label begins with, so 2019 and 2019/20 are one;
+    balls of matches without such a label are left out. The rolling window is a range frame over the season
     year per pair, applied to the per-season aggregate (a few rows per pair).
     """
     raw = ball_log(spark, tables_dir)
-    season = mt.match_info(raw).select("match_id", F.col("season").try_cast("int").alias("season"))
+    season = mt.match_info(raw).select(
+        "match_id", F.regexp_extract("season", "^[0-9]+", 0).try_cast("int").alias("season"))
     balls = dv.valid_balls(raw, False, PAIR_FIELDS).join(season.where(F.col("season").isNotNull()), "match_id")
     per_season = balls.groupBy("batter", "bowler", "season").agg(
         F.count(F.lit(1)).alias("balls"), F.count_if(F.col("is_wicket")).alias("wickets"))

@@ -12,6 +12,7 @@ from creaseline.operators import lineups as lu
 from creaseline.operators import matches as mt
 from creaseline.operators import matchups as mu
 from creaseline.operators import survival as sv
+from creaseline.plans import matchup_jobs
 from creaseline.sources.log_text import split_log_lines
 from creaseline.sources.tables import BALL_LOG
 from creaseline.sources.tuples import parse_label_lines, parse_score_lines
@@ -276,3 +277,18 @@ def test_bowler_spells(spark):
     r = mt.bowler_spells(balls).first()
     assert (r.overs, r.balls, r.runs_conceded, r.wickets, r.spells, r.longest_spell) == (5, 6, 6, 1, 2, 3)
     assert r.economy == 6.0
+
+
+def test_pair_form_reads_seasons_over_two_years(spark, tmp_path):
+    seasons = ["2017", "2018/19", "2019/20", "2021", "autumn"]
+    whole = None
+    for match, season in enumerate(seasons, start=1):
+        one = log(spark, [("info", "season", season, None, None, None, None),
+                          ("ball", "1", "0.1", "A", "B", "1", ""),
+                          ("ball", "1", "0.2", "A", "B", "0", "bowled", "A")]).withColumn("match_id", F.lit(match).cast("long"))
+        whole = one if whole is None else whole.unionByName(one)
+    whole.write.parquet(str(tmp_path / "ball_log.parquet"))
+    got = matchup_jobs.pair_form_trend(spark, str(tmp_path)).orderBy("season").collect()
+    assert [tuple(r) for r in got] == [
+        ("A", "B", 2017, 2, 1, 2, 1, 0.5), ("A", "B", 2018, 2, 1, 4, 2, 0.5),
+        ("A", "B", 2019, 2, 1, 6, 3, 0.5), ("A", "B", 2021, 2, 1, 4, 2, 0.5)]
