@@ -46,7 +46,7 @@ def _blocks(window: int):
 
 
 def _windows(window: int):
-    """Hashes of the single windows inside the listed blocks of each text."""
+    """Hashes of the single windows inside the listed blocks of each text; ``block`` is passed on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -57,10 +57,11 @@ def _windows(window: int):
                 start, n = (np.asarray(flat_spans.field(i)).astype(np.int64) for i in (0, 1))
                 at, owner = ranges(start, n), np.repeat(row, n)
                 place = at + first[owner]
+                block = flat_spans.field(2).take(pa.array(np.repeat(np.arange(len(n)), n)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.asarray(part.column("key"))[owner]), pa.array(np.asarray(part.column("doc_id"))[owner]),
-                     pa.array(at.astype(np.int32)), pa.array(rolling.of(place, place + window).view(np.int64))],
-                    ["key", "doc_id", "start", "hash"])
+                     pa.array(at.astype(np.int32)), pa.array(rolling.of(place, place + window).view(np.int64)), block],
+                    ["key", "doc_id", "start", "hash", "block"])
     return run
 
 
@@ -74,16 +75,27 @@ def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     known = cut_lineage(join_counted(blocks, shared, "anchor"))
     first = cut_lineage(known.groupBy("block").agg(
         F.min(F.struct("doc_id", "key", "start", "n", "edges")).alias("first"),
+        F.max(F.struct(F.bitwise_not("doc_id"), "key", "start")).alias("own"),  # the last place under the smallest id
         F.max("doc_id").alias("last"), F.count("*").alias("copies")))
     sources = first.where("first.doc_id < last").select("block", F.col("first.doc_id").alias("source"), "copies")
     copied = (join_counted(known.select("key", "doc_id", "start", "n", "block"), sources, "block")
               .where("source < doc_id").select("key", "start", "n", "source"))
-    edges = spans_by_text(first.where("first.edges").select("first.*"))
+    again = F.expr("if(own.key != first.key or own.start != first.start, block, null)")
+    edges = spans_by_text(first.where("first.edges").select("first.*", again.alias("block")), F.col("block"))
     windows = (texts.join(edges, "key")
-               .mapInArrow(_windows(window), "key long, doc_id long, start int, hash long"))
-    earlier = (windows.withColumn("source", F.min("doc_id").over(Window.partitionBy("hash")))
-               .where("source < doc_id").select("key", "start", F.lit(1).alias("n"), "source"))
-    return copied.unionByName(earlier)
+               .mapInArrow(_windows(window), "key long, doc_id long, start int, hash long, block long"))
+    earlier = cut_lineage(windows.withColumn("source", F.min("doc_id").over(Window.partitionBy("hash")))
+                          .where("source < doc_id").select("key", "start", "source", "block"))
+    # Windows are looked up in a block's first place only; what is found there holds in its other places under that id.
+    found = cut_lineage(earlier.where("block is not null").groupBy("block")
+                        .agg(F.collect_set(F.struct("start", "source")).alias("matches"))
+                        .join(first.select("block", "copies", "first.doc_id", "first.start"), "block")
+                        .withColumnsRenamed({"doc_id": "first_id", "start": "first_start"}))
+    carried = (join_counted(known.select("key", "doc_id", "start", "block"), found, "block").where("doc_id = first_id")
+               .select("key", F.col("start").alias("place"), "first_start", F.explode("matches").alias("match"))
+               .select("key", F.expr("place + match.start - first_start").alias("start"), "match.source"))
+    single = earlier.select("key", "start", "source").unionByName(carried)
+    return copied.unionByName(single.select("key", "start", F.lit(1).alias("n"), "source"))
 
 
 def _factors(spans: list[dict], window: int) -> list[dict]:

@@ -65,6 +65,24 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_sections_lose_an_earlier_passage_in_every_place(spark):
+    passage = prose(21, 60)
+    section = prose(22, 30) + " " + passage + " " + prose(23, 70)
+    texts = [(1, prose(24, 50) + " " + passage + " " + prose(25, 50)), (2, " ".join([section] * 4)),
+             (None, section[40:] + " " + section[40:]), (None, "so " + section * 2)]
+    first, expected = {}, []
+    rows = [(i if i else 99, words(t)) for i, t in texts]
+    for i, w in rows:
+        for k in range(len(w) - 49):
+            first.setdefault(tuple(w[k:k + 50]), i)
+    for i, w in rows:
+        drop = {k + j for k in range(len(w) - 49) if first[tuple(w[k:k + 50])] < i for j in range(50)}
+        expected.append(" ".join(x for k, x in enumerate(w) if k not in drop))
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.kept_text for r in got) == sorted(expected)
+    assert next(r.n_removed for r in got if r.doc_id == 2) >= 4 * 60
+
+
 def test_join_with_hot_and_rare_keys_equals_an_inner_join(spark):
     rows = spark.range(4000).selectExpr("id as key", "cast(id % 7 as int) as start", "if(id % 3 = 0, 0, id) as hash")
     keys = rows.groupBy("hash").count().where("hash % 5 = 0").selectExpr("hash", "hash * 2 as source", "count as copies")
