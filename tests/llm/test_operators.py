@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creaseline.llm import (decontamination, language_id, licenses, packing, personal_data, quality, simhash_dedup,
                             substring_dedup, suffix_dedup, toxicity)
-from creaseline.llm.blocks import join_counted
+from creaseline.llm.blocks import join_counted, keyed
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key long, spans string"
 WORDS = "time river stone of the and light under green paper glass seven quiet market bridge".split()
@@ -188,6 +188,19 @@ def test_personal_data(spark, docs, empty):
     assert personal_data.redacted(empty).count() == 0
 
 
+def test_long_runs_are_proposed_whole_and_in_parts(spark):
+    # Card numbers and the secret are made up for this test.
+    plain, printed, secret = "4111111111111111", "5500 0000 0000 0004", "k7" * 400
+    texts = {1: f"é {plain} 4012888888881881 ü", 2: f"pay 12 {printed} 4111-1111-1111-1111 9 now", 3: f"token={secret};",
+             4: "1 2 " * 9000 + "3x"}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.found, r.valid) for r in personal_data.candidates(keyed(rows, "doc_id", "text")).collect()}
+    assert {(n, True) for n in (plain, "4012888888881881", printed, "4111-1111-1111-1111")} | {(secret, False)} <= found
+    assert ("1 2 " * 9000).strip() in {f for f, _ in found}
+    clean = {r.doc_id: r.text for r in personal_data.redacted(rows).collect()}
+    assert not re.search("[0-9]{4}", clean[1] + clean[2]) and clean[1].startswith("é <") and clean[1].endswith("> ü")
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
 
