@@ -164,11 +164,15 @@ def first_of_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle: int = 4, distance: int = 4) -> DataFrame:
     """One row, with all columns, of each group of near duplicates: the one with the smallest id.
 
-    Of repeated rows with that id one stays.
+    A null id counts as the largest. Rows that share an id are told apart by
+    their texts; of rows equal in both one stays.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle, distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([doc_id])
+    rows = docs.withColumn("_key", F.xxhash64(doc_id, text))
+    groups = near_duplicate_groups(rows, "_key", text, shingle, distance).select(
+        F.col("doc_id").alias("_key"), F.col("component_id").alias("_group")).dropDuplicates(["_key"])
+    ranked = rows.select("_key", F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.col("_key").alias("key")).alias("_rank"))
+    kept = ranked.join(groups, "_key").groupBy("_group").agg(F.min("_rank")["key"].alias("_key"))
+    return rows.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

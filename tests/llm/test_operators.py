@@ -139,6 +139,13 @@ def test_near_duplicates(docs, empty):
     assert simhash_dedup.near_duplicate_groups(empty).count() == 0
 
 
+def test_each_group_keeps_one_row_where_ids_are_null_or_shared(spark):
+    a, b, c, d = (prose(s, 200) for s in (31, 32, 33, 34))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (None, c), (9, d), (None, None), (None, "")]
+    kept = simhash_dedup.first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5 and {(None, a), (None, b), (7, c), (7, d)} < {tuple(r) for r in kept}
+
+
 def test_chain_of_links_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     roots = {r.node: r.root for r in simhash_dedup.components(edges).collect()}
