@@ -9,6 +9,7 @@ apart; what a shard leaves open is a few sequences, whatever the corpus holds.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -26,6 +27,9 @@ SHARD_PIECES = 30_000
 CACHED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 0
+#: Letters that the tokenizer turns into a letter and a combining mark, which may join the mark behind it.
+MARKED_LETTERS = (r"\x{130}\x{958}-\x{95F}\x{9DC}-\x{9DD}\x{9DF}\x{A33}\x{A36}\x{A59}-\x{A5B}\x{A5E}\x{B5C}-\x{B5D}\x{F43}\x{F4D}"
+                  r"\x{F52}\x{F57}\x{F5C}\x{F69}\x{FB1D}\x{FB1F}\x{FB2A}-\x{FB36}\x{FB38}-\x{FB3C}\x{FB3E}\x{FB40}-\x{FB41}\x{FB43}-\x{FB44}\x{FB46}-\x{FB4E}")
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64())])
 
@@ -34,7 +38,10 @@ class WordTokens:
     """Token ids of texts through a cache of their words.
 
     The tokenizer drops white space and never joins a letter with the mark
-    behind it, so a text's ids are those of its parts in a row.
+    behind it, so a text's ids are those of its parts in a row. That does not
+    hold for texts with a special token, nor with a combining mark on a capital:
+    the tokenizer composes characters before it lower-cases them. These texts
+    are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -42,7 +49,8 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([r"[A-Z]\pM", *special])
         self.clear()
 
     def clear(self) -> None:
@@ -56,7 +64,9 @@ class WordTokens:
         missing = np.flatnonzero(known < 0)
         if len(missing):
             new = [words[i] for i in missing.tolist()]
+            self.tokenizer.encode_special_tokens = True  # lower-casing must not make one
             coded = [c.ids for c in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.tokenizer.encode_special_tokens = False
             known[missing] = np.arange(len(self.place), len(self.place) + len(new))
             self.place.update(zip(new, known[missing].tolist()))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(coded), np.uint32))
@@ -65,8 +75,19 @@ class WordTokens:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids after each other and the offsets of each text's."""
+        whole = pc.fill_null(pc.match_substring_regex(texts, self.whole), False)
+        ids, ends = self._encode_words(pc.if_else(whole, "", texts))
+        rows = np.flatnonzero(np.asarray(whole))
+        if not len(rows):
+            return ids, ends
+        each = np.split(ids, ends[1:-1])
+        for i in rows.tolist():
+            each[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+        return np.concatenate(each), np.append(0, np.cumsum([len(e) for e in each]))
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(texts, "")),
-                                           r"(\pL)([.,!|#*&%$])", r"\1 \2")
+                                           rf"([^\PL{MARKED_LETTERS}])([.,!|#*&%$])", r"\1 \2")
         split = pc.ascii_split_whitespace(parts)
         words = split.flatten().dictionary_encode()
         known = self._look_up(words.dictionary.to_pylist())[np.asarray(words.indices)] if len(words) else np.zeros(0, int)

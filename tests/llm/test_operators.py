@@ -226,6 +226,17 @@ def test_packing(docs, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_special_tokens_and_combining_marks_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    texts = ["one two", "one <|endoftext|> two", None, "J\u030c is A\u0323\u030a.", "<|ENDOFTEXT|> e\u0301", "\u0130. \u0958,", "<|startoftext|>"]
+    ids, ends = packing.WordTokens(path).encode(pa.array(texts))
+    whole = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
+        whole.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_toxicity(spark, empty):
     # The insults stand for any word that only toxic rows hold.
     rows = [(i, prose(i, 60) + (" you total dimwit" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
