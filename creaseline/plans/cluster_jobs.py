@@ -259,7 +259,7 @@ def dismissal_forecast(spark: SparkSession, tables_dir: str, threshold: float =
     balls = valid(spark, tables_dir, INNINGS_FIELDS)
     probs = mu.matchup_probs(balls)
     labels = clean_labels(spark, tables_dir)
-    resolved = bo.backoff_cluster(probs.select("batter", "bowler"), probs, labels, bo.cluster_grid(probs, labels))
+    resolved = bo.seen_pairs_backoff(probs, labels, bo.cluster_grid(probs, labels))
     curve = sv.survival_curve(balls, resolved.select("batter", "bowler", "p_wicket"), default_p=0.0)
     return sv.predict_dismissal(curve, threshold).select(
         "match_id", "innings", "batter", "balls_faced", "predicted_ball", "final_survival")
