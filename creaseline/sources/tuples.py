@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.sources.log_text import CSV_OPTIONS
+
 # ('NAME', LABEL): blanks allowed around each part; the name runs from the
 # first to the last single quote, so it may hold an apostrophe itself.
 LABEL_LINE = r"^\( *'(.*)' *, *([+-]?[0-9]+) *\)\z"
@@ -56,3 +58,24 @@ def parse_score_lines(scores: DataFrame, line_col: str = "line") -> DataFrame:
         parse_score_number(F.col("_score_text")).alias("score"))
     return out.where(F.col("batter_id").isNotNull() & F.col("bowler_id").isNotNull()
                      & F.col("score").isNotNull())
+
+
+# A feature: a decimal number, signed or in exponent form if need be.
+FEATURE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def parse_feature_lines(features: DataFrame, line_col: str = "line") -> DataFrame:
+    """``player,f1,f2`` lines -> (other columns..., player, f1, f2); an empty feature is null.
+
+    Lines without a player, or with a feature that is no finite number, are dropped.
+    """
+    keep = [c for c in features.columns if c != line_col]
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
+    fields = features.select(*keep, F.from_csv(text, "player STRING, f1 STRING, f2 STRING", CSV_OPTIONS).alias("_f"))
+    out, valid = [F.trim("_f.player").alias("player")], F.coalesce(F.trim("_f.player"), F.lit("")) != ""
+    for name in ("f1", "f2"):
+        given = F.coalesce(F.col(f"_f.{name}"), F.lit(""))
+        number = F.when(given.rlike(FEATURE), given.try_cast("double"))
+        valid = valid & ((given == "") | F.coalesce(F.abs(number) < float("inf"), F.lit(False)))
+        out.append(number.alias(name))
+    return fields.where(valid).select(*keep, *out)
