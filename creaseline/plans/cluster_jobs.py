@@ -10,7 +10,7 @@ from creaseline.operators import clustering as cl
 from creaseline.operators import lineups as lu
 from creaseline.operators import matchups as mu
 from creaseline.operators import survival as sv
-from creaseline.plans.common import csv_and_reload, load, output_root, sub
+from creaseline.plans.common import csv_and_reload, load, output_root, parquet_and_reload, sub
 from creaseline.plans.ingest import VALID_BALLS_SQL
 from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, INNINGS_FIELDS, PAIR_FIELDS, valid
 from creaseline.sources.sinks import label_line, write_parquet, write_text
@@ -181,29 +181,14 @@ def kmeans_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.one_pass(pts, cl.seed_points(pts))
 
 
-def _write_clusters(labels: DataFrame, cents: cl.Centroids, root: str) -> None:
-    write_text(labels, label_line(F.col("player"), F.col("cluster")), sub(root, "label_lines"),
-               partition_by=["role"])
-    rows = [(role, c.key, c.f1, c.f2) for role, cs in cents.items() for c in cs]
-    spark = labels.sparkSession
-    write_parquet(spark.createDataFrame(rows, "role string, cluster int, f1 double, f2 double"),
-                  sub(root, "centroids"))
-
-
 def _cluster(pts: DataFrame, root: str) -> DataFrame:
+    """Cluster the points; write the labels as text lines and the centroids, and serve the labels from a Parquet copy."""
     labels, cents, _ = cl.cluster_players(pts)
-    _write_clusters(labels, cents, root)
-    return spark_read_labels(labels.sparkSession, sub(root, "label_lines"), cents)
-
-
-def spark_read_labels(spark: SparkSession, path: str, cents: cl.Centroids) -> DataFrame:
-    """Labels read back from the written label lines, with their centroids."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    parsed = parse_label_lines(lines)
+    out = parquet_and_reload(labels, sub(root, "labels"))
+    write_text(out, label_line(F.col("player"), F.col("cluster")), sub(root, "label_lines"), partition_by=["role"])
     rows = [(role, c.key, c.f1, c.f2) for role, cs in cents.items() for c in cs]
-    table = spark.createDataFrame(rows, "role string, cluster int, centroid_f1 double, centroid_f2 double")
-    return (parsed.join(F.broadcast(table), ["role", "cluster"], "left")
-            .select("role", "player", "cluster", "centroid_f1", "centroid_f2"))
+    write_parquet(pts.sparkSession.createDataFrame(rows, "role string, cluster int, f1 double, f2 double"), sub(root, "centroids"))
+    return out
 
 
 def kmeans_seeded(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

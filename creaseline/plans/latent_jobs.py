@@ -200,8 +200,7 @@ def factor_scores_one_outcome(spark: SparkSession, tables_dir: str, outcome: str
     root = output_root(spark, "factor_scores_one_outcome", out_dir)
     r = ratings(spark, tables_dir, outcome)
     model = lt.fit_factors(r)
-    scored = lt.score_pairs(model, lt.training_grid(r)).withColumn("batter_id", F.col("batter_id").cast("int")) \
-        .withColumn("bowler_id", F.col("bowler_id").cast("int"))
+    scored = lt.score_grid({"score": model})
     path = sub(root, "scores")
     scored.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
@@ -218,11 +217,8 @@ def latent_matchup_probs(spark: SparkSession, tables_dir: str, out_dir: str | No
     """
     root = output_root(spark, "latent_matchup_probs", out_dir)
     all_r = ratings(spark, tables_dir)
-    grid = lt.training_grid(_outcome_ratings(all_r, lt.WICKET_OUTCOME))
-    scores = lt.score_all(lt.fit_all(all_r), grid)
-    probs = lt.normalize(scores).select(
-        F.col("batter_id").cast("int").alias("batter_id"), F.col("bowler_id").cast("int").alias("bowler_id"),
-        *[F.col(c) for c in bo.ALL_PROBS])
+    models = {lt.SCORE_COLUMN[outcome]: model for outcome, model in lt.fit_all(all_r).items()}
+    probs = lt.normalize(lt.score_grid(models)).select("batter_id", "bowler_id", *bo.ALL_PROBS)
     return csv_and_reload(probs, sub(root, "latent_probs"))
 
 
@@ -235,17 +231,15 @@ def prediction_mse(spark: SparkSession, tables_dir: str, outcome: str = "p_wicke
 def persist_factor_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a fitted model, load it back, and score every candidate pair with both."""
     root = output_root(spark, "persist_factor_model", out_dir)
-    r = ratings(spark, tables_dir, "p_wicket")
-    grid = cut_lineage(lt.training_grid(r))
-    model = lt.fit_factors(r)
+    model = lt.fit_factors(ratings(spark, tables_dir, "p_wicket"))
     path = sub(root, "model")
     model.write().overwrite().save(path)
-    before = parquet_and_reload(lt.score_pairs(model, grid), sub(root, "scores_before"))
-    loaded = ALSModel.load(path)
-    after = lt.score_pairs(loaded, grid).withColumnRenamed("score", "score_loaded")
-    return (before.join(after, ["batter_id", "bowler_id"], "full_outer")
-            .select(F.col("batter_id").cast("int").alias("batter_id"),
-                    F.col("bowler_id").cast("int").alias("bowler_id"), "score", "score_loaded"))
+    return parquet_and_reload(lt.score_grid({"score": model, "score_loaded": ALSModel.load(path)}), sub(root, "scores"))
+
+
+def top_bowlers_from_model(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each batter, the k bowlers that the wicket model rates most likely to take the wicket."""
+    return lt.top_from_model(lt.fit_factors(ratings(spark, tables_dir, "p_wicket")), k)
 
 
 def extend_player_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

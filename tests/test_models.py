@@ -131,19 +131,29 @@ def test_als_recovers_low_rank_matrix(spark):
     assert lt.score_pairs(model, unseen).count() == 0
 
 
-def test_top_from_model_matches_scored_grid(spark):
-    rows = [(b, w, float((b * 7 + w * 3) % 11) / 10) for b in range(1, 9) for w in range(1, 7)]
-    ratings = spark.createDataFrame(rows, "batter_id int, bowler_id int, rating double")
-    model = lt.fit_factors(ratings)
-    grid = spark.createDataFrame([(b, w) for b in range(1, 9) for w in range(1, 7)], "batter_id int, bowler_id int")
-    scored = {}
-    for r in lt.score_pairs(model, grid).collect():
-        scored.setdefault(r.batter_id, []).append((-r.score, r.bowler_id))
-    top = {}
-    for r in lt.top_from_model(model, 3).collect():
-        top.setdefault(r.batter_id, []).append((r.rank, r.bowler_id))
-    for b, s in scored.items():
-        assert [w for _, w in sorted(top[b])] == [w for _, w in sorted(s)[:3]]
+def test_grid_and_top_bowlers_match_the_model(spark):
+    """Every pair of different players has the model's own score; bowler 300 lies in another block of factors."""
+    bowlers = [1, 2, 3, 4, 5, 300]
+    rows = [(b, w, float((b * 7 + w * 3) % 11) / 10) for b in range(1, 9) for w in bowlers]
+    model = lt.fit_factors(spark.createDataFrame(rows, "batter_id int, bowler_id int, rating double"))
+    pairs = spark.createDataFrame([(b, w) for b in range(1, 9) for w in bowlers if b != w], "batter_id int, bowler_id int")
+    expected = {(r.batter_id, r.bowler_id): r.score for r in lt.score_pairs(model, pairs).collect()}
+    scored = {(r.batter_id, r.bowler_id): r.score for r in lt.score_grid({"score": model}).collect()}
+    assert scored.keys() == expected.keys()
+    assert all(s == pytest.approx(expected[p], abs=1e-5) for p, s in scored.items())
+    top = {(r.batter_id, r.rank): (r.bowler_id, r.score) for r in lt.top_from_model(model, 3).collect()}
+    for b in range(1, 9):
+        best = sorted((-s, w) for (batter, w), s in scored.items() if batter == b)[:3]
+        assert [top[b, i + 1] for i in range(3)] == [(w, -s) for s, w in best]
+    assert len(top) == 24
+
+
+def test_equal_scores_go_by_bowler(spark):
+    """All ratings zero, so that every score is zero."""
+    rows = [(b, w, 0.0) for b in range(1, 4) for w in range(1, 7)]
+    model = lt.fit_factors(spark.createDataFrame(rows, "batter_id int, bowler_id int, rating double"))
+    got = sorted(tuple(r)[:3] for r in lt.top_from_model(model, 2).collect())
+    assert got == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 1), (3, 2, 2)]
 
 
 def test_persisted_model_scores_the_same(spark, scratch):
@@ -162,9 +172,10 @@ def test_latent_probability_laws(spark, scratch):
 
 
 def test_prediction_mse_counts_every_rating(spark):
+    """The model explains part of what tells pairs apart: its error is below 0.7 times the ratings' variance."""
     row = latent_jobs.prediction_mse(spark, tables_dir("sf0.001")).first()
-    ratings = latent_jobs.encoded(spark, tables_dir("sf0.001")).count()
-    assert row.pairs == ratings and row.mse >= 0
+    ratings = latent_jobs.encoded(spark, tables_dir("sf0.001")).agg(F.count("*").alias("n"), F.var_pop("p_wicket").alias("v")).first()
+    assert row.pairs == ratings.n and 0 <= row.mse < 0.7 * ratings.v
 
 
 def test_approximate_distinct_counts_within_bounds(spark):
@@ -224,3 +235,9 @@ def test_ties_between_centroids_go_to_the_lowest_seed(spark):
     final, _ = cl.lloyd(points, {"bat": [cl.Centroid(1, 2.0, 0.0), cl.Centroid(2, 0.0, 0.0)]})
     found = {r.player: (r.cluster, r.centroid_f1) for r in cl.assign_labels(points, final).collect()}
     assert found == {"a": (1, 0.0), "b": (2, 2.0), "c": (2, 2.0)}
+
+
+def test_labels_of_names_with_line_breaks(spark, scratch):
+    """Names made up for the test; written as text lines they would fall apart."""
+    points = spark.createDataFrame([("bat", "A\nB", 1.0, 2.0), ("bat", "C'D", 3.0, 4.0)], "role string, player string, f1 double, f2 double")
+    assert {r.player for r in cluster_jobs._cluster(points, scratch).collect()} == {"A\nB", "C'D"}
