@@ -131,6 +131,32 @@ def test_incremental_upsert_equals_batch(spark, scratch):
     assert_same_rows(rows_of(again), rows_of(expected), label="idempotent")
 
 
+def test_store_touches_few_buckets_and_replaces_matches(spark, scratch):
+    """Made-up logs of matches in different buckets; a corrected log replaces a match, also when it comes twice."""
+    def log(match_id, *balls):
+        return [line(match_id, i + 1, i, bat=bat, bowl=bowl, runs=runs) for i, (bat, bowl, runs) in enumerate(balls)]
+
+    def counts(table):
+        return {(r.batter, r.bowler): (r.n1, r.n4, r.balls, r.p4) for r in table.collect()}
+
+    def frame(*logs):
+        return spark.createDataFrame([r for rows in logs for r in rows], BALL_LOG)
+
+    old, other = log(1, ("A", "B", "1"), ("A", "B", "4"), ("C", "B", "1")), log(900, ("A", "B", "4"), ("D", "E", "x"))
+    store = refresh.PairStore(spark, scratch, pair_buckets=64)
+    store.upsert(frame(old, other), T0 + dt.timedelta(days=1))
+    late = [(*r[:-1], T0 + dt.timedelta(days=2)) for r in log(901, ("F", "G", "1"))]
+    table = store.upsert(frame(old, other, late), T0 + dt.timedelta(days=3))
+    assert counts(table) == {("A", "B"): (1, 2, 3, 2 / 3), ("C", "B"): (1, 0, 1, 0.0), ("F", "G"): (1, 0, 1, 0.0)}
+    assert [n for n in os.listdir(os.path.join(scratch, "balls", "run=2")) if n.startswith("bucket")] == ["bucket=3"]
+    assert len([n for n in os.listdir(os.path.join(scratch, "pairs", "run=2")) if n.startswith("bucket")]) == 1
+    corrected = frame(log(1, ("A", "B", "4"), ("", "B", "1"), ("H", "B", "1")))
+    for _ in range(2):
+        assert counts(store.replace(corrected)) == {("A", "B"): (0, 2, 2, 1.0), ("H", "B"): (1, 0, 1, 0.0), ("F", "G"): (1, 0, 1, 0.0)}
+    assert sorted((r.match_id, r.line_no) for r in store.balls().collect()) == [(1, 1), (1, 3), (900, 1), (901, 1)]
+    assert counts(store.replace(frame(log(1, ("", "", "")), log(900, ("", "", ""))))) == {("F", "G"): (1, 0, 1, 0.0)}
+
+
 def test_parse_log_files_split_matches_reader(spark):
     folder = tables_dir("sf0.001")
     from creaseline.plans import ingest
