@@ -163,6 +163,25 @@ def test_text_features(docs, empty):
     assert quality.adaptive_verdicts(quality.text_features(docs)).count() == len(odd_texts())
 
 
+def test_licence_notices(spark):
+    """Notices count as a whole, with words changed or added, and only with their key phrases."""
+    mit = licenses.TEMPLATES["mit"][0]
+    changed = mit.replace("to any person", "without any further conditions to each person").replace("deal in", "use").title()
+    rows = [mit, "Some words before. " + changed + " and after", "software " * 400 + mit, mit.replace("free of charge", "for money"),
+            " ".join(reversed(mit.split())), "a person with permission to use the documentation", None]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    got = [(r.notices, r.score) for r in sorted(licenses.licence_places(docs, licenses.BASE_PHRASES).collect())]
+    assert [n for n, _ in got] == [["mit"]] * 3 + [[]] * 4
+    assert [s for _, s in got[:3]] == [1.0] * 3 and 0.5 < got[3][1] < 1 and got[4][1] < 0.5 and got[5][1] == got[6][1] == 0
+
+
+def test_licence_phrases_of_a_long_text(spark):
+    """A phrase repeated 200,000 times takes seconds, as the time grows with the text's length alone."""
+    docs = spark.createDataFrame([(1, "cc by " * 200_000)], "doc_id long, text string")
+    row = licenses.licence_places(docs, licenses.BASE_PHRASES).first()
+    assert len(row.places) == 200_000 and row.places[-1].start == 399_998
+
+
 def test_licence_places(spark, empty):
     rows = [(1, "Under the GNU  General-Public License, version 3. mit MIT license"), (2, None), (3, "general public license gnu"),
             (4, "CC BY-NC 4.0 and cc-by")]
