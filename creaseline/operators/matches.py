@@ -100,6 +100,29 @@ def running_score(balls: DataFrame) -> DataFrame:
         F.sum(F.col("is_wicket").cast("int")).over(w).cast("bigint").alias("total_wickets"))
 
 
+def batting_scorecards(balls: DataFrame) -> DataFrame:
+    """The batting card: everyone named on an innings' balls, by first appearance, with runs, balls and dismissal.
+
+    The dismissal is the player's last one; it names a bowler only if it is the
+    bowler's wicket. Each ball counts for its striker, and lists its
+    non-striker and the player out, in this order.
+    """
+    scored = running_score(balls)
+    named = [F.struct(F.lit(i).alias("role"), F.col(c).alias("player")) for i, c in enumerate(["batter", "non_striker", "player_out"])]
+    rows = scored.select("*", F.explode(F.array(*named)).alias("n")).where("n.player is not null")
+    faced = F.col("n.role") == 0
+    out = F.when((F.col("n.role") == 2) & F.col("dismissal_kind").isNotNull(), F.struct(
+        "line_no", "dismissal_kind", F.when(F.col("is_wicket"), F.col("bowler")).alias("bowler"), "total_runs"))
+    cards = rows.groupBy(*INNINGS, "n.player").agg(
+        F.min(F.struct("line_no", "n.role")).alias("first"), F.sum(F.when(faced, F.col("runs")).otherwise(0)).alias("runs"),
+        F.count_if(faced).alias("balls"), F.count_if(faced & (F.col("runs") == 4)).alias("fours"),
+        F.count_if(faced & (F.col("runs") == 6)).alias("sixes"), F.max(out).alias("out"))
+    position = F.row_number().over(Window.partitionBy(*INNINGS).orderBy("first"))
+    return cards.select(*INNINGS, "player", position.alias("position"), "runs", "balls", "fours", "sixes",
+                        F.try_divide(100.0 * F.col("runs"), "balls").alias("strike_rate"), F.col("out.dismissal_kind").alias("how_out"),
+                        F.col("out.bowler").alias("out_bowler"), F.col("out.total_runs").alias("out_score"))
+
+
 def innings_cutoff(balls: DataFrame, max_balls: int = MAX_BALLS, max_wickets: int = MAX_WICKETS) -> DataFrame:
     """Balls up to the ``max_balls``-th ball or the ball of the last wicket, inclusive."""
     before = F.coalesce(F.sum(F.col("is_wicket").cast("int")).over(_running(end=-1)), F.lit(0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.functions.numeric import round4
 from creaseline.operators import backoff as bo
 from creaseline.operators import clustering as cl
 from creaseline.operators import lineups as lu
@@ -155,6 +156,17 @@ f AS (
 SELECT * FROM f WHERE NOT (has_history AND has_label AND has_id)"""
 
 
+LABEL_NEW_PLAYERS_SQL = "WITH " + LABELS_CTE + "," + POINTS_CTE.split("cand AS")[0].rstrip().rstrip(",") + """,
+centres AS (
+  SELECT l.role, l.cluster, floor(avg(p.f1) * 1e4 + 0.5 + 1e-7) / 1e4 AS c1, floor(avg(p.f2) * 1e4 + 0.5 + 1e-7) / 1e4 AS c2
+  FROM labels l JOIN pts p USING (role, player) GROUP BY ALL),
+new AS (SELECT * FROM pts p WHERE NOT EXISTS (SELECT 1 FROM labels l WHERE l.role = p.role AND l.player = p.player))
+SELECT role, player, cluster, false AS is_new FROM labels
+UNION ALL
+SELECT role, player, cluster, true FROM new JOIN centres USING (role)
+QUALIFY row_number() OVER (PARTITION BY role, player ORDER BY sqrt((f1 - c1) * (f1 - c1) + (f2 - c2) * (f2 - c2)), cluster) = 1"""
+
+
 def clean_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_label_lines(load(spark, tables_dir, "player_labels")).select(
         "role", "player", "cluster").distinct()
@@ -266,3 +278,20 @@ def unseen_lineup_players(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("role", "player", *[F.coalesce(F.col(c), F.lit(False)).alias(c)
                                          for c in ["has_history", "has_label", "has_id"]]))
     return flags.where(~(F.col("has_history") & F.col("has_label") & F.col("has_id")))
+
+
+def label_new_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Give players without a label that of the nearest cluster; known labels, and the clusters they form, stay.
+
+    All labels are written as text lines per role.
+    """
+    root = output_root(spark, "label_new_players", out_dir)
+    known, pts = clean_labels(spark, tables_dir), points(spark, tables_dir)
+    centres = (pts.join(known, ["role", "player"]).groupBy("role", "cluster")
+               .agg(round4(F.avg("f1")).alias("f1"), round4(F.avg("f2")).alias("f2")))
+    new = cl.with_nearest(pts.join(known, ["role", "player"], "left_anti"), cl.collect_centroids(centres, "cluster"), "cluster")
+    labels = known.withColumn("is_new", F.lit(False)).unionByName(
+        new.where("cluster is not null").select("role", "player", "cluster", F.lit(True).alias("is_new")))
+    out = parquet_and_reload(labels, sub(root, "labels"))
+    write_text(out, label_line(F.col("player"), F.col("cluster")), sub(root, "label_lines"), partition_by=["role"])
+    return out

@@ -110,6 +110,24 @@ SELECT v.match_id, v.line_no, v.innings, v.over_no, v.bowler,
 FROM valid v LEFT JOIN lineups l ON l.match_id = v.match_id AND l.innings = v.innings"""
 
 
+BATTING_SCORECARDS_SQL = "WITH " + VALID_BALLS_SQL + """,
+r AS (SELECT *, sum(CASE WHEN is_wicket THEN 0 ELSE runs END) OVER (PARTITION BY match_id, innings ORDER BY line_no) AS score FROM valid),
+n AS (
+  SELECT match_id, innings, batter AS player, line_no, 0 AS role, runs, NULL AS kind, NULL AS taker, NULL AS score FROM r
+  UNION ALL SELECT match_id, innings, non_striker, line_no, 1, NULL, NULL, NULL, NULL FROM r WHERE non_striker IS NOT NULL
+  UNION ALL SELECT match_id, innings, player_out, line_no, 2, NULL, dismissal_kind, CASE WHEN is_wicket THEN bowler END, score
+            FROM r WHERE player_out IS NOT NULL),
+c AS (
+  SELECT match_id, innings, player, min(line_no * 3 + role) AS first, CAST(coalesce(sum(runs), 0) AS BIGINT) AS runs,
+         count(runs) AS balls, count(*) FILTER (WHERE runs = 4) AS fours, count(*) FILTER (WHERE runs = 6) AS sixes,
+         arg_max({'kind': kind, 'taker': taker, 'score': score}, line_no) FILTER (WHERE kind IS NOT NULL) AS o
+  FROM n GROUP BY ALL)
+SELECT match_id, innings, player, CAST(row_number() OVER (PARTITION BY match_id, innings ORDER BY first) AS INT) AS position,
+       runs, balls, fours, sixes, CASE WHEN balls > 0 THEN 100.0 * runs / balls END AS strike_rate,
+       o.kind AS how_out, o.taker AS out_bowler, CAST(o.score AS BIGINT) AS out_score
+FROM c"""
+
+
 def innings_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs (non-wicket balls), wickets and balls per innings, no cut-off."""
     return mt.innings_totals(valid(spark, tables_dir, ["innings", "runs", "is_wicket"]))
@@ -172,3 +190,8 @@ def attach_bowler(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Planned bowler of every ball and whether the actual bowler matches it."""
     return lu.attach_bowler(valid(spark, tables_dir, ["innings", "over_no", "bowler"]),
                             load(spark, tables_dir, "lineups"))
+
+
+def batting_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batting card of every innings: runs, balls, boundaries and dismissal per player."""
+    return mt.batting_scorecards(valid(spark, tables_dir))
