@@ -4,11 +4,15 @@ Each benchmark window is looked up by its rarest words in the corpus. Their
 postings (document, place, words around the place) are shifted by the word's
 place in the window, so that postings of one occurrence meet at one start, and
 the phrase is then compared as a whole.
+
+Passages with words changed, added or left out are found too: the shifted
+postings of several rare words of a passage are intersected, and most of them
+must meet within a few words.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creaseline.llm.blocks import keyed
@@ -18,6 +22,8 @@ from creaseline.session import cut_lineage, read_table
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Up to so many windows, a few dozen MB, are sent to every executor; more are joined by a shuffle.
 BROADCAST_WINDOWS = 100_000
+#: Near matches: rare words looked up per passage, how many must agree, and how many words they may be apart, to within a factor of two.
+NEAR_TERMS, NEAR_AGREEING, NEAR_WORDS = 5, 4, 2
 
 
 def exact_words(text: Column) -> Column:
@@ -43,15 +49,21 @@ def _surrounded(postings: DataFrame, length: int) -> DataFrame:
             .withColumn("around", F.expr(f"slice(words, `from` + 1, {2 * length - 1})")).drop("words"))
 
 
-def phrase_matches(texts: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+def term_places(texts: DataFrame, windows: DataFrame, length: int) -> DataFrame:
+    """term and places: how often each word of the windows stands in the keyed texts."""
+    windows = cut_lineage(windows)
+    terms = windows.select(F.explode("window").alias("term")).distinct()
+    return cut_lineage(texts.select(F.explode(exact_words(F.col("text"))).alias("term"))
+                       .join(_small(terms, windows.count() * length // 4), "term")
+                       .groupBy("term").agg(F.count("*").alias("places")))
+
+
+def phrase_matches(texts: DataFrame, windows: DataFrame, length: int, places: DataFrame | None = None) -> DataFrame:
     """key, start, n and items of every occurrence of a window in the keyed texts."""
     windows = cut_lineage(windows)
     count = windows.count()
-    terms = windows.select(F.explode("window").alias("term")).distinct()
+    places = term_places(texts, windows, length) if places is None else places
     tokens = texts.select("key", exact_words(F.col("text")).alias("words"))
-    holders = (tokens.select(F.explode("words").alias("term")).join(_small(terms, count * length // 4), "term")
-               .groupBy("term").agg(F.count("*").alias("places")))
-    places = cut_lineage(holders)
     listed = (windows.withColumn("id", F.xxhash64("window")).select("id", "window", "items", F.posexplode("window").alias("at", "term"))
               .join(places, "term", "left"))
     rarest = cut_lineage(listed.groupBy("id").agg(
@@ -66,13 +78,38 @@ def phrase_matches(texts: DataFrame, windows: DataFrame, length: int) -> DataFra
     return met.where(same).select("key", "start", F.size("window").alias("n"), "items")
 
 
+def near_matches(texts: DataFrame, items: DataFrame, places: DataFrame, length: int = 10, item_id: str = "item_id",
+                 text: str = "text") -> DataFrame:
+    """key and near_items: the items of which a passage stands in the keyed texts, exactly or nearly.
+
+    Items are cut into overlapping passages of ``length`` words. A passage is
+    looked up by the five of its words that the texts hold most rarely, and found
+    where four of them stand at their places or two words off. Passages with
+    fewer than four known words are left to the exact search.
+    """
+    words = items.select(F.col(item_id).cast("string").alias("item"), exact_words(F.col(text)).alias("words")).where("size(words) > 0")
+    passages = cut_lineage(words.select("item", "words", F.explode(F.expr(f"sequence(0, size(words) - 1, {length // 2})")).alias("from")))
+    listed = (passages.select(F.xxhash64("words", "from").alias("passage"), "item", F.posexplode(F.expr(f"slice(words, `from` + 1, {length})"))
+                              .alias("at", "term")).dropDuplicates(["item", "passage", "term"]).join(places, "term"))
+    by_passage = Window.partitionBy("item", "passage")
+    rarest = cut_lineage(listed.withColumn("rank", F.row_number().over(by_passage.orderBy("places", "term"))).where(F.col("rank") <= NEAR_TERMS)
+                         .withColumn("terms", F.count("*").over(by_passage)).where(F.col("terms") >= NEAR_AGREEING)
+                         .select("term", "item", "passage", "at"))
+    postings = texts.select("key", F.posexplode(exact_words(F.col("text"))).alias("place", "term"))
+    band = F.floor((F.col("place") - F.col("at")) / NEAR_WORDS)
+    met = postings.join(_small(rarest, rarest.count()), "term").select(
+        "key", "item", "passage", "at", F.explode(F.array(band, band + 1)).alias("band"))  # neighbouring bands overlap
+    return (met.groupBy("key", "item", "passage", "band").agg(F.size(F.collect_set("at")).alias("n")).where(F.col("n") >= NEAR_AGREEING)
+            .groupBy("key").agg(F.sort_array(F.collect_set("item")).alias("near_items")))
+
+
 def benchmark_hits(docs: DataFrame, items: DataFrame, length: int = 10, doc_id: str = "doc_id", text: str = "text",
-                   item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+                   item_id: str = "item_id", item_text: str = "text", places: DataFrame | None = None) -> DataFrame:
     """key, spans (start, n) and items per text that holds a window of ``length`` words of an item.
 
     ``key`` is the one of ``blocks.keyed``. Null texts and items have no words.
     """
-    matches = phrase_matches(keyed(docs, doc_id, text), benchmark_windows(items, item_id, item_text, length), length)
+    matches = phrase_matches(keyed(docs, doc_id, text), benchmark_windows(items, item_id, item_text, length), length, places)
     return (matches.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "n"))).alias("spans"),
                                        F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
 
@@ -84,13 +121,16 @@ def without_benchmark(docs: DataFrame, items: DataFrame, length: int = 10) -> Da
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's words inside benchmark passages of ten words, and the items they come from."""
+    """Every document's words inside benchmark passages of ten words, the items they come from, and how many items it nearly quotes."""
     docs, items = (read_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    texts = keyed(docs, "doc_id", "text")
+    places = term_places(texts, benchmark_windows(items, "item_id", "text", 10), 10)
     sized = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), F.coalesce(
         F.regexp_count("text", F.lit("[^\\x00-/:-@\\[-`{-\\x7F]+")), F.lit(0)).cast("long").alias("n_words"))
     n_hit = F.expr("""coalesce(aggregate(spans, named_struct('n', 0L, 'end', 0L), (a, x) -> named_struct(
         'n', a.n + greatest(x.start + x.n - greatest(x.start, a.end), 0), 'end', greatest(a.end, x.start + x.n)), a -> a.n), 0L)""")
-    return sized.join(benchmark_hits(docs, items), "key", "left").select(
+    hits = benchmark_hits(docs, items, places=places)
+    return sized.join(hits, "key", "left").join(near_matches(texts, items, places), "key", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        (n_hit > 0).alias("contaminated"))
+        (n_hit > 0).alias("contaminated"), F.coalesce(F.size("near_items"), F.lit(0)).cast("long").alias("n_near_items"))

@@ -131,7 +131,8 @@ def test_benchmark_contamination(spark, folder, docs):
                     items |= windows[tuple(w[k:k + n])]
         items = sorted(str(i) for i in items if i is not None)
         expected.append((d["doc_id"], len(w), int(hit.sum()), len(items), sha(",".join(items)), bool(hit.any())))
-    assert_rows(decontamination.benchmark_contamination(spark, folder), expected)
+    found = decontamination.benchmark_contamination(spark, folder)
+    assert_rows(found.drop("n_near_items"), expected)
 
 
 def luhn(digits: str) -> bool:
