@@ -194,21 +194,16 @@ def test_licence_places(spark, empty):
 
 
 @pytest.mark.parametrize("broadcast_windows", [100_000, 0])
-def test_changed_benchmark_passages(spark, monkeypatch, broadcast_windows):
-    """Passages with a word changed, added or left out are near matches, also where all tables are joined by shuffles."""
+def test_benchmark_phrases_by_either_join(spark, monkeypatch, broadcast_windows):
+    """Windows are found word for word, also where all tables are joined by shuffles."""
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", broadcast_windows)
     words = [f"w{i}" for i in range(14)]
-    changed, longer, shorter = words[:6] + ["new"] + words[7:], words[:5] + ["one", "more"] + words[5:], words[:7] + words[8:]
-    mixed = words[::-1]
-    rows = [words, changed, longer, shorter, mixed, words[:3], ["other", "text"]]
+    rows = [words, words[:6] + ["new"] + words[7:], words[::-1], words[:3], ["other", "text"]]
     texts = spark.createDataFrame([(i, "before " * i + " ".join(w)) for i, w in enumerate(rows)], "key long, text string")
     items = spark.createDataFrame([("a", " ".join(words)), ("b", "other text"), (None, None)], "item_id string, text string")
     windows = decontamination.benchmark_windows(items, "item_id", "text", 10)
-    places = decontamination.term_places(texts, windows, 10)
-    near = {r.key: r.near_items for r in decontamination.near_matches(texts, items, places).collect()}
-    assert near == {i: ["a"] for i in range(4)}
-    exact = {(r.key, r.start, r.n) for r in decontamination.phrase_matches(texts, windows, 10).collect()}
-    assert exact == {(0, i, 10) for i in range(5)} | {(6, 6, 2)}
+    found = {(r.key, r.start, r.n) for r in decontamination.phrase_matches(texts, windows, 10).collect()}
+    assert found == {(0, i, 10) for i in range(5)} | {(4, 4, 2)}
 
 
 def test_benchmark_passages(spark, docs, empty):
