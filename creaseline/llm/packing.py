@@ -166,7 +166,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 .append_column("offset", pa.array(offset)))
 
     schema = ", ".join(f"`{n}` {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
-    return (pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
+    # Rows of the checkpointed pieces are numbered, so that shards are even however often an id or a text repeats.
+    return (pieces.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
             .groupBy("shard").applyInArrow(run, schema))
 
 

@@ -292,3 +292,12 @@ def test_language_spans(spark, empty):
     assert [(s.start, s.n, s.lang) for s in got[1].spans] == [(0, 40, "en"), (40, 27, "de")]
     assert [got[i].lang_pred for i in (2, 3, 5)] == ["und"] * 3 and got[2].score == 0
     assert language_id.language_spans(empty, model).count() == 0
+
+
+def test_packing_spreads_rows_without_ids(spark, monkeypatch):
+    """Equal rows without an id fill all shards alike."""
+    monkeypatch.setattr(packing, "SHARD_PIECES", 500)
+    pieces = spark.createDataFrame([(None, 0, 700)] * 5000, "doc_id long, piece int, length long")
+    placed = packing.pack(pieces).collect()
+    shards = Counter(r.sequence_id >> 32 for r in placed)
+    assert len(placed) == 5000 and len(shards) == 10 and max(shards.values()) < 700
