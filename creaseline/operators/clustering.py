@@ -10,6 +10,7 @@ task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from creaseline.session import cut_lineage
 K = 7
 SEED = 0
 MAX_ITER = 100
+COUNTS = range(2, 13)
 
 
 @dataclass(frozen=True)
@@ -77,9 +79,9 @@ def _role_arrays(centroids: Centroids) -> tuple[Column, Column, Column]:
     keys = c1 = c2 = None
     for role, cs in centroids.items():
         cond = F.col("role") == F.lit(role)
-        k = F.array(*[F.lit(c.key) for c in cs])
-        x = F.array(*[F.lit(float(c.f1)) for c in cs])
-        y = F.array(*[F.lit(float(c.f2)) for c in cs])
+        # one SQL text per array: a literal per number costs more driver time than the pass itself
+        k, x, y = (F.expr(f"array({', '.join(values)})") for values in (
+            [str(c.key) for c in cs], [f"double('{float(c.f1)!r}')" for c in cs], [f"double('{float(c.f2)!r}')" for c in cs]))
         keys = F.when(cond, k) if keys is None else keys.when(cond, k)
         c1 = F.when(cond, x) if c1 is None else c1.when(cond, x)
         c2 = F.when(cond, y) if c2 is None else c2.when(cond, y)
@@ -176,3 +178,44 @@ def cluster_players(points: DataFrame, k: int = K, seed: int = SEED, max_iter: i
     final, passes = lloyd(points, seeds, max_iter)
     points.unpersist()
     return assign_labels(points, final), label_centroids(final), passes
+
+
+def compare_counts(points: DataFrame, counts: range = COUNTS, seed: int = SEED, max_iter: int = MAX_ITER) -> DataFrame:
+    """How well each number of clusters fits: (role, k, clusters, within_error, silhouette).
+
+    The numbers are clustered concurrently, as each pass is a short job of its
+    own. Distances are squared. The mean squared distance from a point to a
+    cluster follows from the cluster's mean and spread, so no two points are
+    compared. A player alone in a cluster counts as 0; with a single cluster the
+    silhouette is null.
+    """
+    points = cut_lineage(points)
+    seeds = collect_centroids(seed_points(points, max(counts), seed))
+    with ThreadPoolExecutor(max_workers=len(counts)) as pool:
+        ends = list(pool.map(lambda k: lloyd(points, {role: found[:k] for role, found in seeds.items()}, max_iter)[0], counts))
+    # from here on, one k of one role counts as a role of its own
+    final = {f"{k} {role}": found for k, end in zip(counts, ends) for role, found in end.items()}
+    runs = points.select(F.explode(F.array(*[F.lit(k) for k in counts])).alias("k"), F.col("role").alias("own_role"), "f1", "f2")
+    runs = runs.withColumn("role", F.concat_ws(" ", "k", "own_role"))
+    centroids = points.sparkSession.createDataFrame(
+        [(role, c.key, c.f1, c.f2) for role, found in final.items() for c in found], "role string, seed_key int, c1 double, c2 double")
+    placed = with_nearest(runs, final)
+    sizes = placed.groupBy("role", "seed_key").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("f1").alias("m1"), F.avg("f2").alias("m2"),
+        (F.var_pop("f1") + F.var_pop("f2")).alias("spread"))
+    error = F.col("n") * ((F.col("m1") - F.col("c1")) ** 2 + (F.col("m2") - F.col("c2")) ** 2 + F.col("spread"))
+    clusters = sizes.join(F.broadcast(centroids), ["role", "seed_key"]).groupBy("role").agg(
+        F.count(F.lit(1)).cast("int").alias("clusters"), F.sum(error).alias("within_error"),
+        F.collect_list(F.struct("seed_key", "n", "m1", "m2", "spread")).alias("found"))
+
+    def distance(c: Column) -> Column:
+        return (F.col("f1") - c["m1"]) ** 2 + (F.col("f2") - c["m2"]) ** 2 + c["spread"]
+
+    own = F.filter("found", lambda c: c["seed_key"] == F.col("seed_key"))[0]
+    others = F.array_min(F.transform(F.filter("found", lambda c: c["seed_key"] != F.col("seed_key")), distance))
+    # at most max(counts) clusters per k and role: a bounded table, broadcast by construction
+    measured = placed.join(F.broadcast(clusters), "role").withColumns({"own": own, "b": others}).withColumn(
+        "a", F.when(F.col("own.n") > 1, distance(F.col("own")) * F.col("own.n") / (F.col("own.n") - 1)))
+    fit = F.when(F.col("clusters") > 1, F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0)))
+    return measured.groupBy(F.col("own_role").alias("role"), "k").agg(
+        F.first("clusters").alias("clusters"), F.first("within_error").alias("within_error"), F.avg(fit).alias("silhouette"))

@@ -213,6 +213,11 @@ def player_cluster_labels(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _cluster(points(spark, tables_dir), output_root(spark, "player_cluster_labels", out_dir))
 
 
+def choose_cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per role, how well 2 to 12 clusters fit the players, to choose their number."""
+    return cl.compare_counts(points(spark, tables_dir))
+
+
 def cluster_from_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features derived from the ball log, then k-means per role (k = 7)."""
     feats = mu.player_features(valid(spark, tables_dir, PAIR_FIELDS))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.operators import chases as ch
 from creaseline.operators import lineups as lu
 from creaseline.operators import matches as mt
 from creaseline.operators import matchups as mu
 from creaseline.operators import survival as sv
-from creaseline.plans.common import load
+from creaseline.plans.common import load, output_root, parquet_and_reload, sub
 from creaseline.plans.ingest import VALID_BALLS_SQL
 from creaseline.plans.matchup_jobs import DIRECT_PROBS_CTE, INNINGS_FIELDS, valid
 
@@ -159,6 +160,18 @@ def match_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mt.match_results(mt.chase_cutoff(_kept(spark, tables_dir)))
 
 
+def chase_win_chances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For every ball of a chase, the chance that the chasing side wins, learned from other matches.
+
+    A model of all chases is saved beside the result, for matches still being played.
+    """
+    root = output_root(spark, "chase_win_chances", out_dir)
+    rated, model = ch.win_chances(ch.chase_states(mt.chase_cutoff(_kept(spark, tables_dir))))
+    if model is not None:
+        model.write().overwrite().save(sub(root, "model"))
+    return parquet_and_reload(rated.select("match_id", "line_no", *ch.STATE, "win_chance", "won"), sub(root, "win_chances"))
+
+
 def describe_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoreboard label and a commentary line per ball."""
     return mt.describe_delivery(mt.running_score(valid(spark, tables_dir, INNINGS_FIELDS)))

@@ -237,6 +237,17 @@ def persist_factor_model(spark: SparkSession, tables_dir: str, out_dir: str | No
     return parquet_and_reload(lt.score_grid({"score": model, "score_loaded": ALSModel.load(path)}), sub(root, "scores"))
 
 
+def tune_factor_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compare settings of the wicket model on pairs it has not seen; fit the best to all ratings and save it."""
+    root = output_root(spark, "tune_factor_model", out_dir)
+    rated = ratings(spark, tables_dir, "p_wicket")
+    compared = lt.compare_settings(rated)
+    best = compared.where("chosen").first()
+    if best is not None:
+        lt.fit_factors(rated, rank=best.rank, reg_param=best.regularisation).write().overwrite().save(sub(root, "model"))
+    return compared
+
+
 def top_bowlers_from_model(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For each batter, the k bowlers that the wicket model rates most likely to take the wicket."""
     return lt.top_from_model(lt.fit_factors(ratings(spark, tables_dir, "p_wicket")), k)
