@@ -5,6 +5,9 @@ once. The distinct blocks around one anchor are the shards of a small suffix
 index: their Burrows-Wheeler transforms are merged by refining the interleave
 of their suffixes one symbol at a time, which brings suffixes with a common
 prefix of the window's length next to each other without comparing suffixes.
+Around a crowded anchor, one of a phrase that stands in ever new surroundings,
+windows are looked up by their hashes instead, so that the work grows with the
+number of blocks and not with its square.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.llm.arrays import BYTE_VALUES, Rolling, chunks, covered, flat, ranges
-from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, keyed, spans_by_text, text_blocks
+from creaseline.llm.blocks import BLOCK_SCHEMA, LAST_ID, join_counted, keyed, spans_by_text, text_blocks
 from creaseline.session import cut_lineage, read_table
 
 ANCHOR_BYTES = 48
@@ -25,6 +28,8 @@ ANCHOR_BYTES = 48
 READY_BYTES = 48_000
 #: A larger group of one anchor is merged part by part, each pair of parts together.
 MERGE_BYTES = 1 << 18
+#: An anchor with more distinct blocks is crowded.
+CROWD = 512
 
 
 def _blocks(window: int):
@@ -42,7 +47,7 @@ def _blocks(window: int):
 
 
 def _shards(window: int):
-    """The bytes of each listed block."""
+    """The bytes of each listed block; around a crowded anchor (null), the hash of each window in its place, without bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch, "text"):
@@ -50,10 +55,16 @@ def _shards(window: int):
                 for key, text, spans in zip(*(part.column(c).to_pylist() for c in ("key", "text", "spans"))):
                     data = text.encode()
                     for s in spans:
-                        out["key"].append(key)
-                        out["start"].append(s["start"])
-                        out["anchor"].append(s["anchor"])
-                        out["shard"].append(data[s["start"]:s["start"] + s["n"] + window - 1])
+                        starts, anchors = [s["start"]], [s["anchor"]]
+                        shards = [data[s["start"]:s["start"] + s["n"] + window - 1]]
+                        if s["anchor"] is None:
+                            hashes = Rolling(BYTE_VALUES[np.frombuffer(shards[0], np.uint8)]).all(window)
+                            starts, anchors = range(s["start"], s["start"] + s["n"]), hashes.view(np.int64).tolist()
+                            shards = [None] * s["n"]
+                        out["key"] += [key] * len(shards)
+                        out["start"] += starts
+                        out["anchor"] += anchors
+                        out["shard"] += shards
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(out["key"], pa.int64()), pa.array(out["start"], pa.int32()),
                      pa.array(out["anchor"], pa.int64()), pa.array(out["shard"], pa.binary())], list(out))
@@ -102,7 +113,10 @@ def merge_transforms(shards: list[bytes], window: int) -> tuple[np.ndarray, np.n
 
 def _merge(window: int):
     def merged(rows: list[tuple]) -> pa.RecordBatch:
-        shard, at = merge_transforms([r[3] for r in rows], window)
+        if rows[0][3] is None:  # windows with one hash
+            shard, at = np.arange(len(rows)), np.zeros(len(rows), np.int64)
+        else:
+            shard, at = merge_transforms([r[3] for r in rows], window)
         key, start = (np.array([r[i] for r in rows], np.int64)[shard] for i in (0, 1))
         return pa.RecordBatch.from_arrays(
             [pa.array(key), pa.array((start + at).astype(np.int32)), pa.array(np.ones(len(at), np.int32))],
@@ -120,7 +134,10 @@ def _merge(window: int):
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("key", "start", "anchor", "shard"))):
                 if group and row[2] != group[-1][2]:
-                    if sum(len(r[3]) for r in group) > 2 * MERGE_BYTES:
+                    if group[0][3] is None:
+                        if len(group) > 1:
+                            yield merged(group)
+                    elif sum(len(r[3]) for r in group) > 2 * MERGE_BYTES:
                         pieces = parts(group)
                         for i, piece in enumerate(pieces):
                             for other in pieces[i + 1:]:
@@ -133,6 +150,10 @@ def _merge(window: int):
                         yield merged(ready)
                         ready, size = [], 0
                 group.append(row)
+        if group and group[0][3] is None:
+            if len(group) > 1:
+                yield merged(group)
+            group = []
         pieces = parts(group) if group else []
         for i, piece in enumerate(pieces):
             for other in pieces[i + 1:] or ([[]] if len(pieces) == 1 else []):
@@ -145,15 +166,17 @@ def _merge(window: int):
 def repeated_strings(texts: DataFrame, window: int) -> DataFrame:
     """key, start, n: the n windows from byte start on also begin elsewhere in the corpus."""
     blocks = texts.mapInArrow(_blocks(window), BLOCK_SCHEMA)
-    shared = (blocks.groupBy("anchor").agg(F.count("*").alias("places"),
-                                           (F.min("block") != F.max("block")).alias("edges"))
-              .where("places > 1").select("anchor", "edges"))
-    known = cut_lineage(blocks.join(shared, "anchor"))
-    first = known.groupBy("block").agg(F.min(F.struct("key", "start", "n", "anchor", "edges")).alias("first"),
-                                       F.count("*").alias("places"))
-    whole = (known.select("key", "start", "n", "block")
-             .join(first.where("places > 1").select("block"), "block").select("key", "start", "n"))
-    edges = spans_by_text(first.where("first.edges").select("first.*"), F.col("anchor"))
+    shared = cut_lineage(blocks.groupBy("anchor").agg(F.count("*").alias("copies"),
+                                                      (F.min("block") != F.max("block")).alias("edges"))
+                         .where("copies > 1").select("anchor", "edges", "copies"))
+    known = cut_lineage(join_counted(blocks, shared, "anchor"))
+    first = cut_lineage(known.groupBy("block").agg(F.min(F.struct("key", "start", "n", "anchor", "edges")).alias("first"),
+                                                   F.count("*").alias("copies")))
+    whole = join_counted(known.select("key", "start", "n", "block"), first.where("copies > 1").select("block", "copies"),
+                         "block").select("key", "start", "n")
+    distinct = first.where("first.edges").select("first.*")
+    crowded = distinct.groupBy("anchor").agg(F.count("*").alias("blocks")).where(F.col("blocks") > CROWD)
+    edges = spans_by_text(distinct.join(crowded, "anchor", "left"), F.when(F.col("blocks").isNull(), F.col("anchor")).alias("anchor"))
     shards = (texts.join(edges, "key")
               .mapInArrow(_shards(window), "key long, start int, anchor long, shard binary"))
     merged = (shards.repartition("anchor").sortWithinPartitions("anchor")

@@ -118,6 +118,15 @@ def test_large_anchor_groups_merge_in_parts(spark, monkeypatch):
     assert found == {(i, k) for i, s in enumerate(shards) for k in range(len(s) - 79) if places[s[k:k + 80]] > 1}
 
 
+def test_crowded_anchors_repeat_the_same_strings(docs, monkeypatch):
+    def kept():
+        return {r.doc_id: (r.n_removed, bytes(r.kept)) for r in suffix_dedup.remove_repeated_strings(docs).collect()}
+
+    merged = kept()
+    monkeypatch.setattr(suffix_dedup, "CROWD", 0)
+    assert kept() == merged
+
+
 def test_near_duplicates(docs, empty):
     def mark(text):
         w = (text or "").encode().lower().split()
