@@ -51,7 +51,6 @@ KINDS = {
 #: Further patterns whose spans are of kind number.
 PARTS = {"group": GROUP, "printed": PRINTED, "printed_long": PRINTED_LONG}
 BASE_KINDS = ("email", "ip", "card", "phone")
-TRAINING_ROWS = 20_000
 PRECISION = 0.95
 
 
@@ -118,24 +117,24 @@ def _features(spans: DataFrame) -> tuple[DataFrame, list[str]]:
     return spans.withColumns({n: F.coalesce(c, F.lit(0.0)) for n, c in columns.items()}), list(columns)
 
 
-def judged(spans: DataFrame, rows: int = TRAINING_ROWS, precision: float = PRECISION) -> DataFrame:
+def judged(spans: DataFrame, precision: float = PRECISION) -> DataFrame:
     """The spans with ``chosen``: valid ones, and further ones that the trees accept.
 
-    Training takes at most ``rows`` candidates. Positive are valid spans and
+    Training takes every candidate: two thirds fit the trees, the others set the
+    threshold. Positive are valid spans and
     codes behind a name for a secret; negative are other candidates. With one
     class only, or none that reaches the precision, only valid spans are chosen.
     """
     rated, names = _features(spans)
     secret = F.lower("before").rlike("(token|secret|password|passwd|api.?key|private.?key) ?[=:] ?[\"']?$")
     labelled = rated.withColumn("label", (F.col("valid") | ((F.col("kind") == "code") & secret)).cast("double"))
-    sample = cut_lineage(labelled.orderBy(F.xxhash64("key", "start", "kind")).limit(rows)
-                         .select("label", *names, (F.xxhash64("key") % 3 == 0).alias("kept_back")).repartition(4))
-    if sample.where("not kept_back").select("label").distinct().count() < 2:
+    known = cut_lineage(labelled.select("label", *names, (F.xxhash64("key") % 3 == 0).alias("kept_back")))
+    if known.where("not kept_back").select("label").distinct().count() < 2:
         return spans.withColumn("chosen", F.col("valid"))
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=8, maxDepth=3, seed=5)
-    model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(sample.where("not kept_back"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), trees]).fit(known.where("not kept_back"))
     chance = vector_to_array("probability")[1]
-    steps = (model.transform(sample.where("kept_back")).groupBy(F.floor(chance * 50).alias("step"))
+    steps = (model.transform(known.where("kept_back")).groupBy(F.floor(chance * 50).alias("step"))
              .agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("step")).collect())
     threshold, right, total = None, 0.0, 0
     for s in steps:  # at most 51 rows

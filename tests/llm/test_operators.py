@@ -226,6 +226,23 @@ def test_benchmark_passages(spark, docs, empty):
     assert decontamination.benchmark_hits(empty, items).count() == 0
 
 
+def test_all_candidates_train_the_trees(spark, monkeypatch):
+    """Made-up codes, half of them valid."""
+    spans = spark.range(24_000).selectExpr(
+        "id as key", "'code' as kind", "0L as start", "20L as end", "lpad(id, 20, 'a1') as found", "'' as before", "'' as after",
+        "cast(id as string) as digits", "id % 2 = 0 as valid")
+    seen = []
+
+    def fit(self, rows):
+        seen.append(rows.count())
+        raise InterruptedError
+
+    monkeypatch.setattr(personal_data.Pipeline, "fit", fit)
+    with pytest.raises(InterruptedError):
+        personal_data.judged(spans)
+    assert seen == [spans.where(F.xxhash64("key") % 3 != 0).count()]
+
+
 def test_personal_data(spark, docs, empty):
     # Addresses and numbers are made up for this test.
     text = "é write a.b@c.example.org, call +1 (555) 010-2030 or 10.0.0.256 10.0.0.25 card 4111 1111 1111 1111 end"
