@@ -162,6 +162,11 @@ def test_distant_match_ids_share_few_buckets(spark):
     assert ids.select(dv.match_bucket()).distinct().count() <= 64
 
 
+def test_match_partitions_are_not_joined(spark):
+    log = spark.createDataFrame([line(m, 1, 0, bat="A", bowl="B", runs="1") for m in range(40)], BALL_LOG)
+    assert dv.valid_balls(log).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_parse_log_files_split_matches_reader(spark):
     folder = tables_dir("sf0.001")
     from creaseline.plans import ingest
