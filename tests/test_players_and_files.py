@@ -43,6 +43,13 @@ def test_page_rank_solves_the_equations(spark):
     assert all(got[n] == pytest.approx(expected[n], rel=1e-4) for n in got)
 
 
+def test_page_rank_sends_no_scores_through_the_driver(spark):
+    links = spark.createDataFrame([(1, 2, 1.0)], "batter int, bowler int, to_bowler double")
+    scores = spark.createDataFrame([(1, 1.0)], "batter int, score double")
+    passed = rk._passed_on(links, scores, "batter", "bowler", "to_bowler", 0.85)
+    assert "BroadcastExchange" not in passed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_page_rank_of_an_empty_log(spark):
     schema = "batter string, bowler string, " + ", ".join(f"{c} long" for c in COUNT_COLUMNS)
     assert rk.page_rank(rk.beaten(spark.createDataFrame([], schema))).count() == 0
