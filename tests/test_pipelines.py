@@ -157,6 +157,11 @@ def test_store_touches_few_buckets_and_replaces_matches(spark, scratch):
     assert counts(store.replace(frame(log(1, ("", "", "")), log(900, ("", "", ""))))) == {("F", "G"): (1, 0, 1, 0.0)}
 
 
+def test_stored_lines_are_checked_without_another_shuffle(spark):
+    stored = spark.createDataFrame([], jobs.LINES_SCHEMA)
+    assert "Exchange" not in jobs._new_balls(stored)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_distant_match_ids_share_few_buckets(spark):
     ids = spark.range(2000).select((F.col("id") * 1_000_003).alias("match_id"))
     assert ids.select(dv.match_bucket()).distinct().count() <= 64
