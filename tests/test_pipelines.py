@@ -162,6 +162,15 @@ def test_stored_lines_are_checked_without_another_shuffle(spark):
     assert "Exchange" not in jobs._new_balls(stored)._jdf.queryExecution().executedPlan().toString()
 
 
+def test_score_streams_store_numbers_only(spark, scratch):
+    log = spark.createDataFrame([line(1, 1, 0), line(1, 1, 5), line(1, 2, 1, runs="x"), line(2, 1, 2, runs="4")], BALL_LOG)
+    stored = jobs.store_lines(log, 0, scratch, jobs._scores)
+    assert {f.name: f.dataType.typeName() for f in stored.schema if f.name not in dv.KEYS} == {
+        "received_at": "timestamp", "innings": "integer", "runs": "integer", "is_wicket": "boolean", "seen_at": "timestamp"}
+    assert sorted((r.match_id, r.line_no, r.runs, r.received_at) for r in stored.collect()) == [
+        (1, 1, 1, T0), (2, 1, 4, T0 + dt.timedelta(minutes=2))]
+
+
 def test_distant_match_ids_share_few_buckets(spark):
     ids = spark.range(2000).select((F.col("id") * 1_000_003).alias("match_id"))
     assert ids.select(dv.match_bucket()).distinct().count() <= 64
