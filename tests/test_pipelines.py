@@ -261,3 +261,14 @@ def test_names_come_back_exactly(spark, scratch):
     names = [("\tTab", 1), ("two\nlines", 2), ('a "quoted" name', 3), ("back\\slash", 4), (" blank ", 5)]
     out = csv_and_reload(spark.createDataFrame(names, "player string, n int"), os.path.join(scratch, "names"))
     assert sorted(rows_of(out)) == sorted(names)
+
+
+def test_upsert_leaves_stored_balls_in_place(spark, scratch, monkeypatch):
+    """Made-up runs over one match: each adds its own balls, and many parts become one."""
+    monkeypatch.setattr(refresh, "MAX_PARTS", 2)
+    store = refresh.PairStore(spark, scratch)
+    for i in range(refresh.MAX_PARTS + 2):
+        table = store.upsert(spark.createDataFrame([line(1, i, i), line(1, max(i - 1, 0), i)], BALL_LOG), T0 + dt.timedelta(minutes=i))
+        assert table.select("balls").first()[0] == i + 1 == store.balls().count()
+        held = store._state()["balls"]["0"]
+        assert held == (list(range(1, i + 2)) if i < refresh.MAX_PARTS else list(range(refresh.MAX_PARTS + 1, i + 2)))
