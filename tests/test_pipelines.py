@@ -263,6 +263,15 @@ def test_names_come_back_exactly(spark, scratch):
     assert sorted(rows_of(out)) == sorted(names)
 
 
+def test_numbers_come_back_exactly_from_one_packed_copy(spark, scratch):
+    from creaseline.plans.common import packed_csv_and_reload
+
+    rows = [(1, 0.1 + 0.2, 5e-324), (2, 1 / 3, None), (3, -0.0, 1.7976931348623157e308)]
+    out = packed_csv_and_reload(spark.createDataFrame(rows, "id int, a double, b double"), os.path.join(scratch, "numbers"))
+    assert sorted(rows_of(out)) == rows and os.listdir(scratch) == ["numbers"]
+    assert all(name.endswith(".csv.gz") for name in os.listdir(os.path.join(scratch, "numbers")) if name.startswith("part-"))
+
+
 def test_upsert_leaves_stored_balls_in_place(spark, scratch, monkeypatch):
     """Made-up runs over one match: each adds its own balls, and many parts become one."""
     monkeypatch.setattr(refresh, "MAX_PARTS", 2)
