@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creaseline.operators import deliveries as dv
 from creaseline.operators import matches as mt
 from creaseline.operators import matchups as mu
-from creaseline.plans import cluster_jobs, latent_jobs, matchup_jobs, refresh
+from creaseline.plans import cluster_jobs, ingest, latent_jobs, matchup_jobs, refresh
 from creaseline.session import read_table
 from creaseline.sources.tables import BALL_LOG
 from creaseline.streaming import jobs
@@ -181,6 +181,22 @@ def test_match_partitions_are_not_joined(spark):
     assert dv.valid_balls(log).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_ball_tables_move_only_what_they_keep(spark, scratch, monkeypatch):
+    """Records are checked before the shuffle, and no copy of them is cached."""
+    plans, write = {}, ingest.write_parquet
+
+    def watched(rows, path):
+        plans[os.path.basename(path)] = rows._jdf.queryExecution().optimizedPlan().toString()
+        write(rows, path)
+
+    monkeypatch.setattr(ingest, "write_parquet", watched)
+    log = spark.createDataFrame([line(1, 1, 5), line(1, 1, 0), line(1, 2, 1, runs="x"), line(1, 3, 2, kind="info")], BALL_LOG)
+    ingest.write_ball_tables(log, scratch)
+    assert not any("InMemoryRelation" in plan for plan in plans.values()) and "raw_" not in plans["deliveries"]
+    assert [(r.line_no, r.received_at) for r in spark.read.parquet(os.path.join(scratch, "deliveries")).collect()] == [(1, T0)]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(os.path.join(scratch, "quarantine")).collect()] == [(2, "bad_runs")]
+
+
 def test_parse_log_files_split_matches_reader(spark):
     folder = tables_dir("sf0.001")
     from creaseline.plans import ingest
