@@ -77,6 +77,19 @@ def test_factor_settings_are_judged_on_unseen_pairs(spark):
     assert chosen.test_mse == min(r.test_mse for r in rows) < 0.2 * chosen.baseline_mse
 
 
+def test_errors_move_factors_to_cells_not_to_pairs(spark, monkeypatch):
+    """The sums equal those of the model's own predictions, which settings are compared without."""
+    rng = random.Random(5)
+    pairs = spark.createDataFrame([(b, w, rng.random(), (b + w) % 4 == 0) for b in range(30) for w in range(20, 60) if rng.random() < 0.5],
+                                  "batter_id int, bowler_id int, rating double, held_out boolean").localCheckpoint()
+    model = lt.fit_factors(pairs, rank=3, max_iter=2)
+    error = (F.col("rating") - F.col("prediction")) ** 2
+    expected = model.transform(pairs).agg(F.sum(F.when(~F.col("held_out"), error)), F.sum(F.when(F.col("held_out"), error))).first()
+    assert lt.squared_errors(model, pairs) == pytest.approx(tuple(expected), rel=1e-5)
+    monkeypatch.setattr(ALSModel, "transform", None)
+    assert lt.compare_settings(pairs, ranks=(2,), reg_params=(0.1,)).first().chosen
+
+
 @pytest.mark.parametrize("pairs", [[], [(1, 2, 0.5)]])
 def test_factor_settings_without_test_pairs(spark, pairs):
     rows = lt.compare_settings(spark.createDataFrame(pairs, "batter_id int, bowler_id int, rating double"), ranks=(2,)).collect()
