@@ -171,6 +171,22 @@ def test_score_streams_store_numbers_only(spark, scratch):
         (1, 1, 1, T0), (2, 1, 4, T0 + dt.timedelta(minutes=2))]
 
 
+def test_pair_count_stream_stores_valid_balls_and_reads_a_first_batch_once(spark, scratch, monkeypatch):
+    """Made-up lines: copies, invalid and info lines, and empty texts; buckets are looked up only once lines are stored."""
+    looked_up, bucket = [], jobs._bucket
+    monkeypatch.setattr(jobs, "_bucket", lambda: looked_up.append(1) or bucket())
+    first = spark.createDataFrame([line(1, 1, 0), line(1, 1, 5), line(1, 2, 1, runs="x"), line(1, 3, 1, bat=None), line(1, 4, 2, kind="info"),
+                                   line(1, 5, 3, runs="4", dis="bowled"), line(2, None, 4)], BALL_LOG)
+    stored = jobs.store_lines(first, 0, scratch, jobs._outcomes)
+    assert looked_up == []
+    assert set(stored.columns) == {*dv.KEYS, "received_at", "batter", "bowler", "runs", "is_wicket", "seen_at"}
+    assert sorted((r.match_id, r.line_no, r.runs, r.is_wicket, r.received_at) for r in stored.collect()) == [
+        (1, 1, 1, False, T0), (1, 5, 4, True, T0 + dt.timedelta(minutes=3)), (2, None, 1, False, T0 + dt.timedelta(minutes=4))]
+    again = jobs.store_lines(spark.createDataFrame([line(1, 1, 9), line(1, 6, 9), line(2, None, 9)], BALL_LOG), 1, scratch, jobs._outcomes)
+    # a line without a number can't be known again
+    assert looked_up == [1] and {(r.match_id, r.line_no) for r in again.collect()} == {(1, 6), (2, None)}
+
+
 def test_distant_match_ids_share_few_buckets(spark):
     ids = spark.range(2000).select((F.col("id") * 1_000_003).alias("match_id"))
     assert ids.select(dv.match_bucket()).distinct().count() <= 64
