replace_match_logs: leave the balls of other matches in place

Symptom: Replacing a few matches wrote every touched bucket anew. The writer sorts by bucket, so each task held all balls of its part of the store and spilled.
Evidence: On ten times sf0.1 with a 900 MB heap, Spark's event log shows 150 MB spilled, all of it in that write, and 87 MB held by its largest task.
Fix: A replacement adds the new balls and the list of replaced matches; readers pass over the old balls until their bucket is written anew after many runs. New balls are dealt by bucket before they are written, and ball records are shuffled with their raw fields only.
Effect: at 1 GB of input CPU 2274 -> 1859 s, shuffle 6.65 -> 6.81 GB, spill 5.03 -> 2.20 GB, read 4.95 -> 3.92 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 1208 -> 1208 MB; at 6 GB of input CPU 9336 -> 8284 s, shuffle 39.98 -> 40.95 GB, spill 30.18 -> 20.32 GB, read 29.61 -> 23.26 GB, longest task 30 -> 32 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 2150 -> 1860 s, shuffle 6.87 -> 7.02 GB, spill 3.89 -> 2.26 GB, read 5.10 -> 4.04 GB, longest task 32 -> 31 s, peak JVM execution memory of a task 1208 -> 1208 MB.

@@ -129,10 +129,13 @@ def ball_records(raw: DataFrame, with_received: bool = True) -> DataFrame:
     """Distinct ball records with their cleaned fields and validation ``reason``.
 
     ``raw`` has the positional log fields plus ``match_id`` and ``line_no``
-    (and ``received_at`` when ``with_received``). Filters and projections run
-    before the shuffle; each (match_id, line_no) is kept once.
+    (and ``received_at`` when ``with_received``). Each (match_id, line_no) is
+    kept once. Only the raw fields of ball records are shuffled; the cleaned
+    ones are worked out afterwards.
     """
-    return _dedupe(_projected(raw, with_received))
+    time = ["received_at"] if with_received else []
+    balls = raw.where(record_kind("kind") == "ball").select(*KEYS, *time, *LOG_FIELDS)
+    return _projected(_dedupe(balls), with_received)
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:

@@ -313,3 +313,19 @@ def test_upsert_leaves_stored_balls_in_place(spark, scratch, monkeypatch):
         assert table.select("balls").first()[0] == i + 1 == store.balls().count()
         held = store._state()["balls"]["0"]
         assert held == (list(range(1, i + 2)) if i < refresh.MAX_PARTS else list(range(refresh.MAX_PARTS + 1, i + 2)))
+
+
+def test_replacing_matches_leaves_other_balls_in_place(spark, scratch, monkeypatch):
+    """Made-up reissues of one match in a bucket of two: only its own balls are written, until the bucket lies in many runs."""
+    monkeypatch.setattr(refresh, "MAX_PARTS", 3)
+    store = refresh.PairStore(spark, scratch)
+    store.upsert(spark.createDataFrame([line(1, 1, 0), line(1, 2, 0), line(2, 1, 0, bat=None), line(2, 2, 0, bat="C")], BALL_LOG), T0)
+    for run, written in ((2, 1), (3, 1), (4, 2), (5, 1)):
+        reissue = [line(1, run, 0, bat=f"R{run}"), line(1, run, 5, bat=f"R{run}"), line(1, 9, 0, bat="")]
+        table = store.replace(spark.createDataFrame(reissue, BALL_LOG))
+        assert {(r.batter, r.balls) for r in table.collect()} == {("C", 1), (f"R{run}", 1)}
+        assert spark.read.parquet(os.path.join(scratch, "balls", f"run={run}")).count() == written
+        assert {(r.match_id, r.line_no) for r in store.balls().collect()} == {(1, run), (2, 2)}
+    # a replaced ball that the log brings again later is a new one
+    table = store.upsert(spark.createDataFrame([line(1, 1, 1), line(1, 5, 1), line(2, 2, 1)], BALL_LOG), T0 + dt.timedelta(days=1))
+    assert {(r.batter, r.balls) for r in table.collect()} == {("A", 1), ("C", 1), ("R5", 1)}
